@@ -193,9 +193,14 @@ YES_COLUMNS = [
 ]
 
 
-def customer_rows(bronze: DataFrame, silver_at: dt.datetime) -> DataFrame:
-    """Converted customer rows before filtering and deduplication."""
+def customer_rows(bronze: DataFrame, silver_at: dt.datetime, with_multiple_lines: bool = False) -> DataFrame:
+    """Converted customer rows before filtering and deduplication.
+
+    ``with_multiple_lines`` appends the trimmed raw ``multiple_lines`` text
+    after the silver columns (the customer dimension tracks it).
+    """
     yes = {c: fx.yes_flag(c) for c in YES_COLUMNS}
+    extra = [F.trim("multiple_lines").alias("multiple_lines")] if with_multiple_lines else []
     return bronze.select(
         F.trim("customer_id").alias("customer_id"),
         F.lower(F.trim("gender")).alias("gender"),
@@ -226,6 +231,7 @@ def customer_rows(bronze: DataFrame, silver_at: dt.datetime) -> DataFrame:
         "_ingestion_timestamp",
         "_batch_id",
         F.lit(silver_at).cast("timestamp").alias("_silver_timestamp"),
+        *extra,
     )
 
 
@@ -237,11 +243,13 @@ def _customer_kept() -> Column:
     )
 
 
-def clean_subscribers(bronze: DataFrame, silver_at: dt.datetime) -> DataFrame:
+def clean_subscribers(bronze: DataFrame, silver_at: dt.datetime, with_multiple_lines: bool = False) -> DataFrame:
     """Silver customer rows: trimmed text, yes/no flags, parsed amounts,
     segments, lifetime value and a rule-based churn risk score; one row per
-    trimmed id (the first by all output columns)."""
-    rows = customer_rows(bronze, silver_at).filter(_customer_kept())
+    trimmed id (the first by all output columns).  With
+    ``with_multiple_lines`` the kept raw row's trimmed ``multiple_lines``
+    comes along as a last column."""
+    rows = customer_rows(bronze, silver_at, with_multiple_lines).filter(_customer_kept())
     return first_per_key(rows, CUSTOMER_KEY)
 
 

@@ -23,9 +23,7 @@ class RunStamp:
     """Identity of one job run: an 8-character batch id and its start time."""
 
     batch_id: str = field(default_factory=lambda: uuid.uuid4().hex[:8])
-    at: dt.datetime = field(
-        default_factory=lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    )
+    at: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc))
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,7 +31,7 @@ def shared_root(spark: SparkSession) -> str:
     else the session's checkpoint directory."""
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"set {LAKE_ROOT_CONF} or spark.checkpoint.dir to a folder all executors share"
