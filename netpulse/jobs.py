@@ -12,14 +12,18 @@ the shared lake root (see ``sources.storage``) and return the stored rows.
 from __future__ import annotations
 
 import datetime as dt
-from functools import lru_cache
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .operators import cleaning, kpis, quality
-from .plans import dashboards, insights
+from .operators import cleaning, kpis, layout, quality, star, versions
+from .plans import dashboards, insights, refresh
 from .sources import feeds, schemas
-from .sources.storage import RunStamp, new_run_dir, read_table, register_table, write_table
+from .sources.storage import RunStamp, new_run_dir, read_table, register_table, shared_root, write_table
+from .streaming import sessions as streams
+
+log = logging.getLogger("netpulse")
 
 
 class Layers:
@@ -349,3 +353,303 @@ def subscriber_checks(spark, folder):
 def quality_trend(spark, folder):
     """Each session check's pass rate across daily refreshes."""
     return quality.quality_trend(Layers(spark, folder).bronze(feeds.SESSION_FEED))
+
+
+def quality_report(spark: SparkSession, folder: str, log_path: str | None = None) -> DataFrame:
+    """Run all 31 checks, append them to the quality log and stop the run if
+    any check failed.  Returns this run's log rows; after writing the log it
+    raises ``QualityGateError`` naming every FAIL check."""
+    layers = Layers(spark, folder)
+    results = quality.quality_results(
+        layers.silver_signal(), layers.silver_sessions(), layers.silver_customers()
+    ).cache()
+    try:
+        log_path = log_path or f"{shared_root(spark)}/netpulse/quality_log"
+        quality.append_quality_log(quality.as_log_rows(results, layers.run.at), log_path)
+        totals = quality.status_totals(results)
+        log.info("quality checks: %(PASS)d PASS, %(WARN)d WARN, %(FAIL)d FAIL", totals)
+        quality.quality_gate(results)
+    finally:
+        results.unpersist()
+    stored = quality.read_quality_log(spark, log_path)
+    this_run = stored.filter(F.col("run_timestamp") == F.lit(layers.run.at).cast("timestamp"))
+    return this_run.select(*schemas.QUALITY_LOG.fieldNames())
+
+
+# ----------------------------------------------------------- whole refresh
+
+def full_refresh(spark: SparkSession, folder: str, out_root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Ingest, clean, gate, aggregate and cluster; rows per written table."""
+    return refresh.full_refresh(spark, folder, out_root or new_run_dir(spark, "refresh"), run_id)
+
+
+def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the ten bronze, silver and gold tables of a refresh."""
+    layers = Layers(spark, folder)
+    return refresh.layer_row_counts(
+        {
+            "bronze_signal_metrics": ("bronze", layers.bronze(feeds.SIGNAL_FEED)),
+            "bronze_5g_network": ("bronze", layers.bronze(feeds.SESSION_FEED)),
+            "bronze_customer_churn": ("bronze", layers.bronze(feeds.SUBSCRIBER_FEED)),
+            "silver_signal_metrics": ("silver", layers.silver_signal()),
+            "silver_network_performance": ("silver", layers.silver_sessions()),
+            "silver_customer": ("silver", layers.silver_customers()),
+            "gold_network_kpis": ("gold", layers.network_kpis()),
+            "gold_signal_quality": ("gold", layers.signal_quality()),
+            "gold_customer_experience": ("gold", layers.customer_experience()),
+            "gold_churn_analysis": ("gold", layers.churn_cohorts()),
+        }
+    )
+
+
+# ------------------------------------------------------------------ layout
+
+def _stored_silver_sessions(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+    path = new_run_dir(spark, "silver_network_performance")
+    write_table(Layers(spark, folder).silver_sessions(), path, ["event_date", "network_type"])
+    return path, read_table(spark, path, schemas.SILVER_SESSIONS)
+
+
+def compact_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the stored silver session table as few large files at a new path."""
+    path, _ = _stored_silver_sessions(spark, folder)
+    dest = new_run_dir(spark, "silver_network_performance_compacted")
+    layout.compact(spark, path, dest, ["event_date", "network_type"])
+    return read_table(spark, dest, schemas.SILVER_SESSIONS).select(
+        "event_timestamp", "location", "device_model", "network_type", "event_date", "download_mbps", "latency_ms"
+    )
+
+
+def cluster_kpi_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Clustered copies of the silver session table and three gold tables."""
+    layers = Layers(spark, folder)
+    root = new_run_dir(spark, "layout")
+    frames = {
+        "silver_network_performance": (layers.silver_sessions(), schemas.SILVER_SESSIONS),
+        "gold_network_kpis": (layers.network_kpis(), None),
+        "gold_signal_quality": (layers.signal_quality(), None),
+        "gold_customer_experience": (layers.customer_experience(), None),
+    }
+    stored = {}
+    for name, (df, schema) in frames.items():
+        partition_by = refresh.CLUSTERING[name][0]
+        path = f"{root}/{name}"
+        write_table(df, path, partition_by)
+        stored[name] = read_table(spark, path, schema or df.schema)
+    return refresh.cluster_tables(spark, stored, f"{root}/clustered")
+
+
+def column_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-column statistics of the hourly network KPI table; also stores
+    them in the catalog (``ANALYZE TABLE``)."""
+    df = Layers(spark, folder).network_kpis()
+    path = new_run_dir(spark, "gold_network_kpis")
+    write_table(df, path, ["event_date", "network_type"])
+    name = register_table(spark, "gold_network_kpis", path)
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    return layout.column_stats(read_table(spark, path, df.schema))
+
+
+def file_inventory(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Files, bytes, rows and partitions of a stored table (by default a
+    freshly written hourly network KPI table)."""
+    if path is None:
+        df = Layers(spark, folder).network_kpis()
+        path = new_run_dir(spark, "gold_network_kpis")
+        write_table(df, path, ["event_date", "network_type"])
+    return layout.file_inventory(spark, path)
+
+
+NPS_COMMENT = "Net promoter score from customer surveys"
+
+
+def add_nps_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Add a nullable ``nps_score`` column to the stored silver session table
+    without rewriting its files; returns its keys with the new column."""
+    path, _ = _stored_silver_sessions(spark, folder)
+    name = register_table(spark, "silver_network_performance", path)
+    layout.add_column(spark, name, "nps_score", "DOUBLE", NPS_COMMENT)
+    return spark.table(name).select("event_timestamp", "location", "device_model", "nps_score")
+
+
+# -------------------------------------------------------------------- star
+
+def _calendar(spark: SparkSession) -> DataFrame:
+    return star.calendar_dimension(spark)
+
+
+def _cells(layers: Layers) -> DataFrame:
+    return star.cell_dimension(layers.silver_sessions(), layers.silver_signal(), layers.raw(feeds.SITE_FEED))
+
+
+def cell_dimension(spark, folder):
+    """Network cells of the clean session and signal tables, with site data."""
+    return _cells(Layers(spark, folder))
+
+
+def device_dimension(spark, folder):
+    """Distinct device models of the clean session table."""
+    return star.device_dimension(Layers(spark, folder).silver_sessions())
+
+
+def _write_fact(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = new_run_dir(spark, name)
+    write_table(df, path, ["event_date"])
+    return read_table(spark, path, df.schema)
+
+
+def network_fact(spark, folder):
+    """Session fact table (stored, partitioned by event date)."""
+    return _write_fact(spark, star.network_fact(Layers(spark, folder).silver_sessions()), "fact_network_performance")
+
+
+def signal_fact(spark, folder):
+    """Signal measurement fact table (stored, partitioned by event date)."""
+    return _write_fact(spark, star.signal_fact(Layers(spark, folder).silver_signal()), "fact_signal_metrics")
+
+
+def star_daily_latency(spark, folder, year: int = 2025):
+    layers = Layers(spark, folder)
+    return star.star_daily_latency(
+        star.network_fact(layers.silver_sessions()), _calendar(spark), _cells(layers), year, star.calendar_rows()
+    )
+
+
+def star_peak_hours(spark, folder):
+    layers = Layers(spark, folder)
+    return star.star_peak_hours(star.network_fact(layers.silver_sessions()), _calendar(spark), star.calendar_rows())
+
+
+# ---------------------------------------------------------------- versions
+
+DEFAULT_USAGE_AS_OF = dt.date(2025, 5, 31)
+
+
+def _base_and_updates(spark: SparkSession, folder: str, with_multiple_lines: bool = False):
+    """Version 0 (clean customers) and the update batches that can be applied:
+    batches before the first one that repeats a customer id."""
+    layers = Layers(spark, folder)
+    bronze = layers.bronze(feeds.SUBSCRIBER_FEED)
+    base = cleaning.clean_subscribers(bronze, layers.run.at, with_multiple_lines)
+    updates = layers.raw(feeds.UPDATES_FEED)
+    bad = versions.first_bad_batch(updates)
+    if bad is not None:
+        updates = updates.filter(F.col("batch_no") < bad)
+    return base, updates, bad
+
+
+def subscriber_upsert(spark: SparkSession, folder: str, last_batch: int | None = None) -> DataFrame:
+    """Apply update batches in order as new versions of the stored customer
+    table; returns the table after the last applied batch.  A batch that
+    repeats a customer id raises ``DuplicateUpdateError``."""
+    layers = Layers(spark, folder)
+    table = versions.VersionedTable(spark, new_run_dir(spark, "silver_customer_versions"))
+    table.create(layers.silver_customers())
+    table.apply_batches(layers.raw(feeds.UPDATES_FEED), last_batch)
+    return table.as_of()
+
+
+def subscribers_as_of(spark, folder, version: int | None = None, at: dt.datetime | None = None):
+    """The customer table at a version or time (newest by default)."""
+    base, updates, _ = _base_and_updates(spark, folder)
+    v = versions.resolve_version(versions.version_history(base, updates), version, at)
+    return versions.state_at(base, updates, v)
+
+
+def load_history(spark, folder, n: int = 10):
+    """The customer table's newest versions."""
+    base, updates, _ = _base_and_updates(spark, folder)
+    return versions.load_history(versions.version_history(base, updates), n)
+
+
+def subscriber_version_diff(spark, folder, from_version: int = 0, to_version: int | None = None):
+    """Customers inserted or changed between two versions."""
+    base, updates, _ = _base_and_updates(spark, folder)
+    history = versions.version_history(base, updates)
+    to_v = versions.resolve_version(history, to_version)
+    from_v = versions.resolve_version(history, from_version)
+    if from_v >= to_v:
+        raise ValueError("from_version must be older than to_version")
+    return versions.version_diff(versions.state_at(base, updates, from_v), versions.state_at(base, updates, to_v))
+
+
+def customer_history_scd2(spark, folder):
+    """Type-2 customer dimension over version 0 and every applied batch."""
+    base, updates, _ = _base_and_updates(spark, folder, with_multiple_lines=True)
+    return versions.customer_history_scd2(base, updates)
+
+
+def usage_fact(spark, folder, as_of: dt.date = DEFAULT_USAGE_AS_OF):
+    """Customer usage fact for the period ending ``as_of``."""
+    base, updates, _ = _base_and_updates(spark, folder, with_multiple_lines=True)
+    state = versions.state_at(base.drop("multiple_lines"), updates, versions.version_on(updates, as_of))
+    return versions.usage_fact(state, versions.customer_history_scd2(base, updates), as_of)
+
+
+def star_churn(spark, folder, as_of: dt.date = DEFAULT_USAGE_AS_OF):
+    base, updates, _ = _base_and_updates(spark, folder, with_multiple_lines=True)
+    dim = versions.customer_history_scd2(base, updates)
+    state = versions.state_at(base.drop("multiple_lines"), updates, versions.version_on(updates, as_of))
+    return star.star_churn(versions.usage_fact(state, dim, as_of), dim)
+
+
+def orphan_keys(spark, folder, as_of: dt.date = DEFAULT_USAGE_AS_OF):
+    """Fact foreign keys without a dimension row, per declared reference."""
+    layers = Layers(spark, folder)
+    sessions, signal = layers.silver_sessions(), layers.silver_signal()
+    cal, cells = _calendar(spark), _cells(layers)
+    devices = star.device_dimension(sessions)
+    nf, sf = star.network_fact(sessions), star.signal_fact(signal)
+    base, updates, _ = _base_and_updates(spark, folder, with_multiple_lines=True)
+    dim = versions.customer_history_scd2(base, updates)
+    state = versions.state_at(base.drop("multiple_lines"), updates, versions.version_on(updates, as_of))
+    uf = versions.usage_fact(state, dim, as_of)
+    return star.orphan_keys(
+        [
+            ("fact_network_performance", nf, "time_key", cal, "time_key"),
+            ("fact_network_performance", nf, "cell_key", cells, "cell_key"),
+            ("fact_network_performance", nf, "device_key", devices, "device_key"),
+            ("fact_signal_metrics", sf, "time_key", cal, "time_key"),
+            ("fact_signal_metrics", sf, "cell_key", cells, "cell_key"),
+            ("fact_customer_usage", uf, "time_key", cal, "time_key"),
+            ("fact_customer_usage", uf, "customer_key", dim, "customer_key"),
+        ]
+    )
+
+
+# --------------------------------------------------------------- streaming
+
+def _event_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.read_stream_table(spark, folder, file_glob=f"{feeds.EVENTS_FEED}.parquet")
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def stream_bronze_sessions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Append the session event stream to the bronze stream table (one
+    bounded run over what has arrived); returns the table."""
+    root = root or new_run_dir(spark, "stream")
+    _run(streams.stream_bronze(_event_stream(spark, folder), f"{root}/bronze", f"{root}/_checkpoints/bronze", available_now=True))
+    return read_table(spark, f"{root}/bronze", schemas.SESSION_EVENTS)
+
+
+def stream_silver_sessions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bronze, then the silver stream table; returns the silver table."""
+    root = root or new_run_dir(spark, "stream")
+    stream_bronze_sessions(spark, folder, root)
+    bronze = streams.read_stream_table(spark, f"{root}/bronze")
+    _run(streams.stream_silver(bronze, f"{root}/silver", f"{root}/_checkpoints/silver", available_now=True))
+    return read_table(spark, f"{root}/silver", streams.SILVER_EVENTS)
+
+
+def stream_hourly_kpis(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bronze, silver, then hourly window KPIs; once the input is exhausted
+    the windows still open are closed, so the table holds every window once."""
+    root = root or new_run_dir(spark, "stream")
+    stream_silver_sessions(spark, folder, root)
+    silver = streams.read_stream_table(spark, f"{root}/silver", streams.SILVER_EVENTS)
+    _run(streams.stream_hourly_kpis(silver, f"{root}/gold", f"{root}/_checkpoints/gold", available_now=True))
+    streams.close_windows(spark, f"{root}/silver", f"{root}/gold")
+    return read_table(spark, f"{root}/gold", streams.HOURLY_KPIS)

@@ -16,8 +16,11 @@ from pyspark.sql.types import DecimalType
 
 # Decimal image of a measure: 12 integer digits and 6 fractional digits cover
 # every feed value (they carry at most two decimals) while keeping the
-# per-row value long-backed.
+# per-row value long-backed, so sums and means stay exact.
 MEASURE_DECIMAL = DecimalType(18, 6)
+# Decimal image used to round a single computed double (a deviation, a
+# ratio): wide enough that the double's shortest decimal text is kept whole.
+ROUNDING_DECIMAL = DecimalType(38, 18)
 
 NAN = float("nan")
 
@@ -34,7 +37,7 @@ def as_decimal(c: Column | str) -> Column:
 def round_half_up(c: Column | str, places: int = 2) -> Column:
     """Round a double half away from zero on its decimal value, keeping NaN."""
     c = _col(c)
-    dec = F.round(as_decimal(c), places).cast("double")
+    dec = F.round(c.try_cast(ROUNDING_DECIMAL), places).cast("double")
     return F.when(F.isnan(c), F.lit(NAN)).otherwise(dec)
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..functions import features as fx
 from ..numeric import count_true, mean_r, pct_r
@@ -24,6 +25,28 @@ SILVER_TRIGGER = "30 seconds"
 MAX_LATENESS = "2 hours"
 MAX_LATENESS_MICROS = 2 * 3600 * 1_000_000
 
+SILVER_EVENTS = StructType(
+    list(SESSION_EVENTS.fields)
+    + [
+        StructField("signal_category", StringType(), True),
+        StructField("performance_tier", StringType(), True),
+        StructField("_silver_timestamp", TimestampType(), True),
+    ]
+)
+HOURLY_KPIS = StructType(
+    [
+        StructField("window_start", TimestampType(), True),
+        StructField("window_end", TimestampType(), True),
+        StructField("location", StringType(), True),
+        StructField("network_type", StringType(), True),
+        StructField("sessions", LongType(), True),
+        StructField("avg_latency_ms", DoubleType(), True),
+        StructField("avg_download_mbps", DoubleType(), True),
+        StructField("dropped_connections", LongType(), True),
+        StructField("drop_rate_pct", DoubleType(), True),
+    ]
+)
+
 
 def read_stream_table(
     spark: SparkSession,
@@ -118,3 +141,23 @@ def stream_hourly_kpis(
 ) -> StreamingQuery:
     """Append finished hourly windows to the gold stream table."""
     return _start(hourly_kpis(silver), path, checkpoint, trigger, available_now)
+
+
+def close_windows(spark: SparkSession, silver_path: str, gold_path: str) -> None:
+    """At the end of a finished input, append the windows the watermark still
+    holds open: the batch result over the silver table minus the windows
+    already emitted (matched null-safely on window, location and type).
+    Only for a stream whose input has ended; a live stream keeps emitting
+    windows itself."""
+    silver = spark.read.schema(SILVER_EVENTS).parquet(silver_path)
+    done = spark.read.schema(HOURLY_KPIS).parquet(gold_path).select(
+        F.col("window_start").alias("_ws"), F.col("location").alias("_loc"), F.col("network_type").alias("_nt")
+    )
+    final = hourly_kpis(silver)
+    on = (
+        F.col("window_start").eqNullSafe(F.col("_ws"))
+        & F.col("location").eqNullSafe(F.col("_loc"))
+        & F.col("network_type").eqNullSafe(F.col("_nt"))
+    )
+    remaining = final.join(done, on, "left_anti")
+    remaining.select(*HOURLY_KPIS.fieldNames()).write.mode("append").parquet(gold_path)
