@@ -90,7 +90,14 @@ def write_table(
     partition_by: list[str] | None = None,
     mode: str = "overwrite",
 ) -> None:
-    """Write a layer table, replacing rows and schema (or appending)."""
+    """Write a layer table, replacing rows and schema (or appending).
+
+    A partitioned write first rebalances rows on the partition columns, so
+    each partition folder is written by few tasks (few files) while adaptive
+    execution still splits an oversized partition and merges small ones.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
