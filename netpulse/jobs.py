@@ -652,4 +652,4 @@ def stream_hourly_kpis(spark: SparkSession, folder: str, root: str | None = None
     silver = streams.read_stream_table(spark, f"{root}/silver", streams.SILVER_EVENTS)
     _run(streams.stream_hourly_kpis(silver, f"{root}/gold", f"{root}/_checkpoints/gold", available_now=True))
     streams.close_windows(spark, f"{root}/silver", f"{root}/gold")
-    return read_table(spark, f"{root}/gold", streams.HOURLY_KPIS)
+    return streams.read_hourly_kpis(spark, f"{root}/gold")

@@ -136,11 +136,34 @@ def hourly_kpis(silver: DataFrame) -> DataFrame:
     )
 
 
+def _batch_writer(path: str):
+    """Write each micro-batch to its own ``batch_id=<n>`` folder, replacing it:
+    a batch replayed after a failure rewrites the same folder, so every
+    window lands exactly once."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return write
+
+
 def stream_hourly_kpis(
     silver: DataFrame, path: str, checkpoint: str, trigger: str = SILVER_TRIGGER, available_now: bool = False
 ) -> StreamingQuery:
     """Append finished hourly windows to the gold stream table."""
-    return _start(hourly_kpis(silver), path, checkpoint, trigger, available_now)
+    writer = (
+        hourly_kpis(silver)
+        .writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_batch_writer(path))
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def read_hourly_kpis(spark: SparkSession, path: str) -> DataFrame:
+    """The gold stream table's rows (all batch folders)."""
+    return spark.read.parquet(path).select(*HOURLY_KPIS.fieldNames())
 
 
 def close_windows(spark: SparkSession, silver_path: str, gold_path: str) -> None:
@@ -150,7 +173,7 @@ def close_windows(spark: SparkSession, silver_path: str, gold_path: str) -> None
     Only for a stream whose input has ended; a live stream keeps emitting
     windows itself."""
     silver = spark.read.schema(SILVER_EVENTS).parquet(silver_path)
-    done = spark.read.schema(HOURLY_KPIS).parquet(gold_path).select(
+    done = read_hourly_kpis(spark, gold_path).select(
         F.col("window_start").alias("_ws"), F.col("location").alias("_loc"), F.col("network_type").alias("_nt")
     )
     final = hourly_kpis(silver)
@@ -160,4 +183,4 @@ def close_windows(spark: SparkSession, silver_path: str, gold_path: str) -> None
         & F.col("network_type").eqNullSafe(F.col("_nt"))
     )
     remaining = final.join(done, on, "left_anti")
-    remaining.select(*HOURLY_KPIS.fieldNames()).write.mode("append").parquet(gold_path)
+    remaining.select(*HOURLY_KPIS.fieldNames()).write.mode("overwrite").parquet(f"{gold_path}/batch_id=closed")
