@@ -67,7 +67,8 @@ def _ingest(spark: SparkSession, folder: str, feed: str, schema) -> DataFrame:
     table, partition_by = feeds.BRONZE_TABLES[feed]
     out = new_run_dir(spark, table)
     layers = Layers(spark, folder)
-    stored, _ = feeds.ingest_bronze(spark, layers.raw(feed), out, table, partition_by, layers.run, schema)
+    stored, rows = feeds.ingest_bronze(spark, layers.raw(feed), out, table, partition_by, layers.run, schema)
+    log.info("%s: %d rows loaded (batch %s)", table, rows, layers.run.batch_id)
     return stored
 
 
@@ -116,7 +117,10 @@ def clean_signal(spark: SparkSession, folder: str) -> DataFrame:
 def clean_subscribers(spark: SparkSession, folder: str) -> DataFrame:
     """Clean bronze subscriber rows into the silver customer table (stored)."""
     df = Layers(spark, folder).silver_customers()
-    return _write_and_read(spark, df, "silver_customer", [], schemas.SILVER_CUSTOMER)
+    stored = _write_and_read(spark, df, "silver_customer", [], schemas.SILVER_CUSTOMER)
+    rate = cleaning.overall_churn_rate(stored).first()
+    log.info("silver_customer: %d customers, overall churn rate %.2f%%", rate.customers, rate.churn_rate_pct)
+    return stored
 
 
 def overall_churn_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -653,3 +657,16 @@ def stream_hourly_kpis(spark: SparkSession, folder: str, root: str | None = None
     _run(streams.stream_hourly_kpis(silver, f"{root}/gold", f"{root}/_checkpoints/gold", available_now=True))
     streams.close_windows(spark, f"{root}/silver", f"{root}/gold")
     return streams.read_hourly_kpis(spark, f"{root}/gold")
+
+
+# ------------------------------------------------------------ more reports
+
+def region_kpis(spark, folder):
+    """Daily session KPIs per region (from the site registry) and network family."""
+    layers = Layers(spark, folder)
+    return insights.region_kpis(layers.silver_sessions(), layers.raw(feeds.SITE_FEED))
+
+
+def late_arrivals(spark, folder):
+    """Landing delay, re-sent and unparsable rows per landing day of the session feed."""
+    return insights.late_arrivals(Layers(spark, folder).raw(feeds.SESSION_FEED))

@@ -512,7 +512,30 @@ JOIN (SELECT location, {family('network_type')} AS network_family, count(*) AS s
              count(*) FILTER (WHERE dropped_connection) AS drops FROM silver_sessions GROUP BY 1, 2) n
   ON s.location = n.location AND s.network_family = n.network_family"""
 
+REGION_KPIS_SQL = f"""{_with(SILVER_SESSIONS_CTE)}
+SELECT s.event_date, r.region, {family('s.network_type')} AS network_family, count(*) AS sessions,
+       count(DISTINCT s.location) AS locations, {mean('s.latency_ms')} AS avg_latency_ms,
+       {mean('s.download_mbps')} AS avg_download_mbps, {pct(cnt('s.dropped_connection'), 'count(*)')} AS drop_rate_pct
+FROM silver_sessions s LEFT JOIN (SELECT DISTINCT ON (location) location, region FROM site_registry) r
+  ON s.location = r.location
+GROUP BY 1, 2, 3"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(record_time, '{TIME_PATTERN}')
+              THEN try_strptime(record_time, '%Y-%m-%d %H:%M:%S.%f') END AS ts
+  FROM session_records
+)
+SELECT CAST(timezone('UTC', file_time) AS DATE) AS landing_date, count(*) AS rows_landed,
+       count(DISTINCT source_file) AS files,
+       {cnt("ts IS NOT NULL AND epoch_us(timezone('UTC', file_time)) - epoch_us(ts) > 86400000000::BIGINT")} AS late_rows,
+       {pct(cnt("ts IS NOT NULL AND epoch_us(timezone('UTC', file_time)) - epoch_us(ts) > 86400000000::BIGINT"), 'count(*)')} AS late_pct,
+       {cnt("ends_with(source_file, '_resend.csv')")} AS resent_rows, {cnt('ts IS NULL')} AS unparsed_rows
+FROM parsed GROUP BY 1"""
+
 QUERIES: dict[str, str] = {
+    "region_kpis": REGION_KPIS_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
     "health_ranking": HEALTH_RANKING_SQL,
     "network_headline": NETWORK_HEADLINE_SQL,
     "latency_timeline": LATENCY_TIMELINE_SQL,

@@ -102,3 +102,65 @@ def critical_cohorts(customers: DataFrame) -> DataFrame:
         "avg_monthly_charges",
     )
     return rated.withColumn("churn_risk_tier", fx.churn_risk_tier("churn_rate_pct"))
+
+
+# Sites up to this many rows are broadcast to the session tasks.
+SITE_BROADCAST_MAX_ROWS = 1_000_000
+
+
+def region_kpis(sessions: DataFrame, sites: DataFrame) -> DataFrame:
+    """Daily session KPIs per region and network family.
+
+    Sessions are matched to the site registry on the exact location text;
+    sessions at sites the registry does not know fall in region NULL.  The
+    registry is broadcast only after its row count is checked, else it is
+    joined with a shuffle.
+    """
+    registry = sites.select("location", "region").dropDuplicates(["location"])
+    n_sites = registry.count()
+    registry = F.broadcast(registry) if n_sites <= SITE_BROADCAST_MAX_ROWS else registry
+    fam = fx.network_family("network_type")
+    joined = sessions.join(registry, "location", "left")
+    agg = joined.groupBy("event_date", "region", fam.alias("network_family")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct("location").alias("locations"),
+        mean_r("latency_ms").alias("avg_latency_ms"),
+        mean_r("download_mbps").alias("avg_download_mbps"),
+        count_true("dropped_connection").alias("_drops"),
+    )
+    return agg.select(
+        "event_date",
+        "region",
+        "network_family",
+        "sessions",
+        "locations",
+        "avg_latency_ms",
+        "avg_download_mbps",
+        pct_r("_drops", "sessions").alias("drop_rate_pct"),
+    )
+
+
+def late_arrivals(raw_sessions: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Landing delay per collector file day: rows landed, rows whose landing
+    file came more than ``late_after_hours`` after the event, rows in re-sent
+    files and rows whose event time does not parse."""
+    ts = fx.parse_event_time("record_time")
+    delay = F.unix_micros("file_time") - F.unix_micros(ts)
+    late = ts.isNotNull() & (delay > F.lit(late_after_hours * 3_600_000_000))
+    resent = F.col("source_file").endswith("_resend.csv")
+    agg = raw_sessions.groupBy(fx.utc_date("file_time").alias("landing_date")).agg(
+        F.count(F.lit(1)).alias("rows_landed"),
+        F.count_distinct("source_file").alias("files"),
+        F.count_if(late).alias("late_rows"),
+        F.count_if(resent).alias("resent_rows"),
+        F.count_if(ts.isNull()).alias("unparsed_rows"),
+    )
+    return agg.select(
+        "landing_date",
+        "rows_landed",
+        "files",
+        "late_rows",
+        pct_r("late_rows", "rows_landed").alias("late_pct"),
+        "resent_rows",
+        "unparsed_rows",
+    )
