@@ -39,6 +39,20 @@ def require_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.filter(cond)
 
 
+def keep_in_range(df: DataFrame, rules: dict[str, tuple[float | None, float | None]]) -> DataFrame:
+    """Keep rows whose columns lie in inclusive ranges (``None`` leaves a side
+    open); NULL fails, and NaN fails any upper bound."""
+    cond = F.lit(True)
+    for c, (low, high) in rules.items():
+        col = F.col(c)
+        cond = cond & col.isNotNull()
+        if low is not None:
+            cond = cond & (col >= low)
+        if high is not None:
+            cond = cond & (col <= high)
+    return df.filter(cond)
+
+
 # ---------------------------------------------------------------- sessions
 
 def _session_parsed(bronze: DataFrame) -> DataFrame:

@@ -270,3 +270,40 @@ def hourly_device_reach(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"),
         F.approx_count_distinct("device_model", rsd).alias("approx_devices"),
     )
+
+
+# ------------------------------------------------- reusable aggregate pieces
+
+def measure_summary(df: DataFrame, keys: list[str], col: str, places: int = 2) -> DataFrame:
+    """Mean, max, min, sum and sample standard deviation (NULL for one row)
+    of a measure per group, rounded half up."""
+    return df.groupBy(*keys).agg(
+        mean_r(col, places).alias(f"avg_{col}"),
+        round_half_up(F.max(col), places).alias(f"max_{col}"),
+        round_half_up(F.min(col), places).alias(f"min_{col}"),
+        sum_r(col, places).alias(f"sum_{col}"),
+        round_half_up(F.stddev_samp(col), places).alias(f"stddev_{col}"),
+    )
+
+
+def conditional_rate(df: DataFrame, keys: list[str], predicate: Column, name: str) -> DataFrame:
+    """Rows meeting a predicate and their share of the group's rows, in
+    percent; a NULL predicate counts in the denominator only."""
+    agg = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.count_if(predicate.eqNullSafe(True)).alias(name))
+    return agg.select(*keys, name, pct_r(name, "_n").alias(f"{name}_pct"))
+
+
+def category_shares(df: DataFrame, keys: list[str], col: str, labels: list[str]) -> DataFrame:
+    """One percentage column per label: the share of the group's rows whose
+    ``col`` equals it."""
+    counts = [F.count_if(F.col(col) == label).alias(f"_c{i}") for i, label in enumerate(labels)]
+    agg = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *counts)
+    return agg.select(
+        *keys,
+        *[pct_r(f"_c{i}", "_n").alias(f"pct_{label.lower().replace(' ', '_')}") for i, label in enumerate(labels)],
+    )
+
+
+def distinct_count(df: DataFrame, keys: list[str], col: str) -> DataFrame:
+    """Exact number of distinct non-NULL values per group."""
+    return df.groupBy(*keys).agg(F.count_distinct(col).alias(f"distinct_{col}"))

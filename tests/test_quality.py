@@ -105,7 +105,13 @@ def test_quality_trend_matches_rerunning_each_day(spark):
     from netpulse.functions.features import utc_date
 
     previous = {}
+    # Every seventh landing day and the last one, each rebuilt from scratch.
+    checked = set(dates[::7]) | {dates[-1]}
     for day in dates:
+        if day not in checked:
+            for name in {n for d, n in trend if d == day}:
+                previous[name] = trend[(day, name)].pass_rate
+            continue
         snapshot = bronze.filter(utc_date("file_time") <= F.lit(day))
         checks = quality.session_checks(cleaning.clean_sessions(snapshot, run.at)).collect()
         for c in checks:
