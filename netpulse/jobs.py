@@ -218,102 +218,127 @@ def _coh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def network_headline(spark, folder):
+    """One-row headline of the hourly network KPI table."""
     return dashboards.network_headline(_net(spark, folder))
 
 
 def churn_headline(spark, folder):
+    """One-row headline of the churn cohort table."""
     return dashboards.churn_headline(_coh(spark, folder))
 
 
 def latency_by_location(spark, folder, event_date=None, network_type=None):
+    """Mean hourly latency per location, optionally for one date and network type."""
     return dashboards.latency_by_location(_net(spark, folder), event_date, network_type)
 
 
 def latency_timeline(spark, folder, as_of=dashboards.DEFAULT_AS_OF):
+    """Recent hourly latency rows with a date-hour label."""
     return dashboards.latency_timeline(_net(spark, folder), as_of)
 
 
 def throughput_trend(spark, folder, as_of=dashboards.DEFAULT_AS_OF):
+    """Recent daily throughput per network type."""
     return dashboards.throughput_trend(_net(spark, folder), as_of)
 
 
 def drop_rate_by_location(spark, folder, as_of=dashboards.DEFAULT_AS_OF):
+    """Recent drop rate per location, network type and carrier, worst first."""
     return dashboards.drop_rate_by_location(_net(spark, folder), as_of)
 
 
 def health_ranking(spark, folder, k: int = 20):
+    """The k healthiest location, network type and carrier combinations."""
     return dashboards.health_ranking(_net(spark, folder), k)
 
 
 def hourly_heatmap(spark, folder):
+    """Network performance by hour of day."""
     return dashboards.hourly_heatmap(_net(spark, folder))
 
 
 def carrier_comparison(spark, folder, as_of=dashboards.DEFAULT_AS_OF):
+    """Recent carrier and network type comparison, fastest first."""
     return dashboards.carrier_comparison(_net(spark, folder), as_of)
 
 
 def vonr_adoption(spark, folder):
+    """Daily VoNR share of the two 5G network types."""
     return dashboards.vonr_adoption(_net(spark, folder))
 
 
 def network_summary(spark, folder, as_of=dashboards.DEFAULT_AS_OF):
+    """One-row recent fleet summary."""
     return dashboards.network_summary(_net(spark, folder), as_of)
 
 
 def signal_vs_throughput(spark, folder):
+    """Hourly signal rows with their category, strongest first."""
     return dashboards.signal_vs_throughput(_sig(spark, folder))
 
 
 def signal_distribution(spark, folder):
+    """Category shares of the hourly signal rows, best score first."""
     return dashboards.signal_distribution(_sig(spark, folder))
 
 
 def signal_trend(spark, folder):
+    """Daily signal trend per network family."""
     return dashboards.signal_trend(_sig(spark, folder))
 
 
 def throughput_by_signal_band(spark, folder):
+    """Throughput and latency per signal band."""
     return dashboards.throughput_by_signal_band(_sig(spark, folder))
 
 
 def instrument_comparison(spark, folder):
+    """Hourly rows where two instruments both recorded, largest gap first."""
     return dashboards.instrument_comparison(_sig(spark, folder))
 
 
 def signal_summary(spark, folder):
+    """One-row fleet signal summary."""
     return dashboards.signal_summary(_sig(spark, folder))
 
 
 def churn_by_contract(spark, folder):
+    """Churn and retention by contract type."""
     return dashboards.churn_by_contract(_cx(spark, folder))
 
 
 def churn_by_revenue_band(spark, folder):
+    """Churn, charges, value and risk by revenue segment."""
     return dashboards.churn_by_revenue_band(_cx(spark, folder))
 
 
 def clv_by_tenure(spark, folder):
+    """Lifetime value by tenure segment and contract."""
     return dashboards.clv_by_tenure(_cx(spark, folder))
 
 
 def churn_by_internet_service(spark, folder):
+    """Churn, revenue and service uptake by internet service."""
     return dashboards.churn_by_internet_service(_cx(spark, folder))
 
 
 def risk_tier_distribution(spark, folder):
+    """Cohorts, customers, churn and revenue at risk per risk tier."""
     return dashboards.risk_tier_distribution(_coh(spark, folder))
 
 
 def revenue_at_risk(spark, folder, k: int = 20):
+    """The k cohorts with the most monthly revenue at risk."""
     return dashboards.revenue_at_risk(_coh(spark, folder), k)
 
 
 def customer_summary(spark, folder):
+    """One-row customer base summary."""
     return dashboards.customer_summary(_coh(spark, folder))
 
 
 def kpi_targets(spark, folder):
+    """Hourly network and signal rows flagged against the KPI targets."""
     layers = Layers(spark, folder)
     return dashboards.kpi_targets(layers.network_kpis(), layers.signal_quality())
 
@@ -321,19 +346,23 @@ def kpi_targets(spark, folder):
 # ---------------------------------------------------------------- insights
 
 def signal_vs_drops(spark, folder):
+    """Poor-signal share against drop rate per location and network family."""
     layers = Layers(spark, folder)
     return insights.signal_vs_drops(layers.silver_signal(), layers.silver_sessions())
 
 
 def daypart_performance(spark, folder):
+    """Latency, drop rate and quality index by part of day."""
     return insights.daypart_performance(Layers(spark, folder).silver_sessions())
 
 
 def generation_comparison(spark, folder):
+    """5G against 4G/LTE sessions."""
     return insights.generation_comparison(Layers(spark, folder).silver_sessions())
 
 
 def critical_cohorts(spark, folder):
+    """Churn by payment method and tech support."""
     return insights.critical_cohorts(Layers(spark, folder).silver_customers())
 
 
@@ -513,6 +542,7 @@ def signal_fact(spark, folder):
 
 
 def star_daily_latency(spark, folder, year: int = 2025):
+    """Daily latency, download and sessions through the star schema."""
     layers = Layers(spark, folder)
     return star.star_daily_latency(
         star.network_fact(layers.silver_sessions()), _calendar(spark), _cells(layers), year, star.calendar_rows()
@@ -520,6 +550,7 @@ def star_daily_latency(spark, folder, year: int = 2025):
 
 
 def star_peak_hours(spark, folder):
+    """Latency, download and drop rate by hour, weekday and peak flag through the star schema."""
     layers = Layers(spark, folder)
     return star.star_peak_hours(star.network_fact(layers.silver_sessions()), _calendar(spark), star.calendar_rows())
 
@@ -591,6 +622,7 @@ def usage_fact(spark, folder, as_of: dt.date = DEFAULT_USAGE_AS_OF):
 
 
 def star_churn(spark, folder, as_of: dt.date = DEFAULT_USAGE_AS_OF):
+    """Churn of current customers through the star schema."""
     base, updates, _ = _base_and_updates(spark, folder, with_multiple_lines=True)
     dim = versions.customer_history_scd2(base, updates)
     state = versions.state_at(base.drop("multiple_lines"), updates, versions.version_on(updates, as_of))

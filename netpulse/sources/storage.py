@@ -104,11 +104,22 @@ def write_table(
     writer.parquet(path)
 
 
+class ManagedTableExists(RuntimeError):
+    """A managed table already holds the name; it is never dropped."""
+
+
 def register_table(spark: SparkSession, name: str, path: str, database: str = "netpulse") -> str:
-    """Register (or re-point) an external Parquet table by name in the catalog."""
+    """Register (or re-point) an external Parquet table by name in the catalog.
+
+    Only an external entry of the same name is replaced - dropping it removes
+    no data.  A managed table of that name is left alone and raises.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     full = f"{database}.{name}"
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    if spark.catalog.tableExists(full):
+        if spark.catalog.getTable(full).tableType == "MANAGED":
+            raise ManagedTableExists(f"{full} is a managed table; choose another name or database")
+        spark.sql(f"DROP TABLE {full}")
     spark.catalog.createTable(full, path=path, source="parquet")
     try:
         spark.catalog.recoverPartitions(full)
