@@ -39,6 +39,22 @@ def _r2(c: Column) -> Column:
     return round_half_up(c, 2)
 
 
+def with_distinct_count(agg: DataFrame, rows: DataFrame, keys: list[str], col: str, name: str) -> DataFrame:
+    """Attach the exact count of distinct non-NULL ``col`` values per group.
+
+    Counted in its own aggregate (distinct (group, value) pairs, then a
+    count) and joined back null-safely on the group keys, instead of inside
+    the main aggregate: there, Spark would key every other aggregate buffer -
+    the percentile maps included - by (group, value) as well.
+    """
+    counts = rows.select(*keys, col).distinct().groupBy(*keys).agg(F.count(col).alias(name))
+    renamed = counts.select(*[F.col(k).alias(f"_dk_{k}") for k in keys], name)
+    on = F.lit(True)
+    for k in keys:
+        on = on & F.col(k).eqNullSafe(F.col(f"_dk_{k}"))
+    return agg.join(renamed, on, "left").drop(*[f"_dk_{k}" for k in keys])
+
+
 def network_kpis(sessions: DataFrame, gold_at: dt.datetime | None = None) -> DataFrame:
     """Hourly network KPI table from clean sessions, one row per
     (date, hour, location, network type, carrier)."""
@@ -60,8 +76,8 @@ def network_kpis(sessions: DataFrame, gold_at: dt.datetime | None = None) -> Dat
         mean_r("network_quality_index").alias("avg_network_quality_index"),
         mean_r("video_quality_score").alias("avg_video_quality_score"),
         count_true("vonr_enabled_bool").alias("_vonr"),
-        F.count_distinct("device_model").alias("unique_devices"),
     )
+    agg = with_distinct_count(agg, sessions, NETWORK_KPI_KEYS, "device_model", "unique_devices")
     out = agg.select(
         *NETWORK_KPI_KEYS,
         "avg_download_mbps",
@@ -242,8 +258,8 @@ def period_network_kpis(sessions: DataFrame, grain: str = "day") -> DataFrame:
         sum_r("data_usage_mb").alias("total_data_usage_mb"),
         mean_r("network_quality_index").alias("avg_network_quality_index"),
         count_true("vonr_enabled_bool").alias("_vonr"),
-        F.count_distinct("device_model").alias("unique_devices"),
     )
+    agg = with_distinct_count(agg, sessions.withColumn("period_start", start), keys, "device_model", "unique_devices")
     return agg.select(
         *keys,
         "avg_download_mbps",
