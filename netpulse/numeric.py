@@ -95,8 +95,3 @@ def count_true(c: Column | str) -> Column:
     """Aggregate: rows where the boolean is true (NULL and false do not count)."""
     return F.count_if(_col(c).eqNullSafe(True))
 
-
-def rate_at_least(part: Column | str, whole: Column | str, pct: float) -> Column:
-    """Exact test ``part / whole * 100 >= pct`` on integer counts."""
-    part, whole = _col(part).cast("long"), _col(whole).cast("long")
-    return (whole > 0) & (part * 100 >= whole * F.lit(pct))
