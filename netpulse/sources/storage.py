@@ -28,14 +28,13 @@ class RunStamp:
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs: ``netpulse.lake.root`` when set,
-    else the session's checkpoint directory."""
+    else the cluster's ``spark.checkpoint.dir``, else the session's warehouse
+    folder - all of them storage the whole cluster sees."""
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"set {LAKE_ROOT_CONF} or spark.checkpoint.dir to a folder all executors share"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/netpulse-lake"
     return root.rstrip("/")
 
 
