@@ -29,10 +29,6 @@ def recent(gold: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, days: int = 30
     return gold.filter(F.col("event_date") >= F.date_sub(_date(as_of), days))
 
 
-def _ordered(df: DataFrame, *order: Column) -> DataFrame:
-    return df.orderBy(*order)
-
-
 # --------------------------------------------------------- network reports
 
 def latency_timeline(kpis: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
@@ -215,10 +211,6 @@ def signal_distribution(sq: DataFrame) -> DataFrame:
     ).orderBy(F.desc("avg_signal_score"))
 
 
-def _acceptable_share() -> Column:
-    return F.col("pct_excellent_signal") + F.col("pct_good_signal")
-
-
 def signal_trend(sq: DataFrame) -> DataFrame:
     """Daily strength, score and good-or-better share per network family."""
     acceptable = as_decimal("pct_excellent_signal") + as_decimal("pct_good_signal")
