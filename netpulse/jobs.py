@@ -417,22 +417,34 @@ def full_refresh(spark: SparkSession, folder: str, out_root: str | None = None,
 
 
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of the ten bronze, silver and gold tables of a refresh."""
+    """Row counts of the ten bronze, silver and gold tables of a refresh.
+
+    The three silver tables are persisted while they are counted, so each
+    is cleaned once and feeds both its own count and the gold tables'."""
     layers = Layers(spark, folder)
-    return refresh.layer_row_counts(
-        {
-            "bronze_signal_metrics": ("bronze", layers.bronze(feeds.SIGNAL_FEED)),
-            "bronze_5g_network": ("bronze", layers.bronze(feeds.SESSION_FEED)),
-            "bronze_customer_churn": ("bronze", layers.bronze(feeds.SUBSCRIBER_FEED)),
-            "silver_signal_metrics": ("silver", layers.silver_signal()),
-            "silver_network_performance": ("silver", layers.silver_sessions()),
-            "silver_customer": ("silver", layers.silver_customers()),
-            "gold_network_kpis": ("gold", layers.network_kpis()),
-            "gold_signal_quality": ("gold", layers.signal_quality()),
-            "gold_customer_experience": ("gold", layers.customer_experience()),
-            "gold_churn_analysis": ("gold", layers.churn_cohorts()),
-        }
-    )
+    silver = {
+        "silver_signal_metrics": layers.silver_signal().persist(),
+        "silver_network_performance": layers.silver_sessions().persist(),
+        "silver_customer": layers.silver_customers().persist(),
+    }
+    try:
+        counts = refresh.layer_row_counts(
+            {
+                "bronze_signal_metrics": ("bronze", layers.bronze(feeds.SIGNAL_FEED)),
+                "bronze_5g_network": ("bronze", layers.bronze(feeds.SESSION_FEED)),
+                "bronze_customer_churn": ("bronze", layers.bronze(feeds.SUBSCRIBER_FEED)),
+                **{name: ("silver", df) for name, df in silver.items()},
+                "gold_network_kpis": ("gold", kpis.network_kpis(silver["silver_network_performance"])),
+                "gold_signal_quality": ("gold", kpis.signal_quality_kpis(silver["silver_signal_metrics"])),
+                "gold_customer_experience": ("gold", kpis.customer_experience(silver["silver_customer"])),
+                "gold_churn_analysis": ("gold", kpis.churn_cohorts(silver["silver_customer"])),
+            }
+        )
+        rows = counts.collect()
+    finally:
+        for df in silver.values():
+            df.unpersist()
+    return spark.createDataFrame(rows, counts.schema)
 
 
 # ------------------------------------------------------------------ layout
@@ -454,22 +466,21 @@ def compact_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_kpi_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Clustered copies of the silver session table and three gold tables."""
+    """Clustered copies of the silver session table and three gold tables,
+    each written to a new location with its partitioning kept."""
     layers = Layers(spark, folder)
-    root = new_run_dir(spark, "layout")
     frames = {
-        "silver_network_performance": (layers.silver_sessions(), schemas.SILVER_SESSIONS),
-        "gold_network_kpis": (layers.network_kpis(), None),
-        "gold_signal_quality": (layers.signal_quality(), None),
-        "gold_customer_experience": (layers.customer_experience(), None),
+        "silver_network_performance": layers.silver_sessions(),
+        "gold_network_kpis": layers.network_kpis(),
+        "gold_signal_quality": layers.signal_quality(),
+        "gold_customer_experience": layers.customer_experience(),
     }
-    stored = {}
-    for name, (df, schema) in frames.items():
-        partition_by = refresh.CLUSTERING[name][0]
-        path = f"{root}/{name}"
-        write_table(df, path, partition_by)
-        stored[name] = read_table(spark, path, schema or df.schema)
-    return refresh.cluster_tables(spark, stored, f"{root}/clustered")
+    persisted = {name: df.persist() for name, df in frames.items()}
+    try:
+        return refresh.cluster_tables(spark, persisted, f"{new_run_dir(spark, 'layout')}/clustered")
+    finally:
+        for df in persisted.values():
+            df.unpersist()
 
 
 def column_stats(spark: SparkSession, folder: str) -> DataFrame:

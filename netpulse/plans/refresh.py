@@ -82,9 +82,10 @@ def cluster_tables(spark: SparkSession, tables: dict[str, DataFrame], dest_root:
     for name, df in tables.items():
         partition_by, cluster_by = CLUSTERING.get(name) or GOLD_LAYOUT[name]
         dest = f"{dest_root.rstrip('/')}/{name}"
+        before = df.count()
         layout.cluster(df, dest, cluster_by, partition_by)
         inv = layout.file_inventory(spark, dest).first()
-        rows.append((name, df.count(), int(inv["row_count"] or 0), int(inv["num_files"] or 0)))
+        rows.append((name, before, int(inv["row_count"] or 0), int(inv["num_files"] or 0)))
     return spark.createDataFrame(
         rows, "table_name string, row_count_before bigint, row_count_after bigint, files_after bigint"
     )
