@@ -139,3 +139,11 @@ def test_exact_mean_rounds_half_up(spark):
     assert df.agg(mean_r("x")).first()[0] == -1.13
     df = spark.createDataFrame([(1.0,), (float("nan"),)], "x double")
     assert math.isnan(df.agg(mean_r("x")).first()[0])
+
+
+def test_first_per_key_with_one_hot_key(spark):
+    # One key carries most rows: the aggregate keeps exactly one, the smallest.
+    rows = [("hot", float(i % 997), f"r{i}") for i in range(20000)] + [("cold", 1.0, "a"), ("cold", 0.5, "b")]
+    df = spark.createDataFrame(rows, "k string, v double, tag string").repartition(8)
+    got = {r.k: (r.v, r.tag) for r in cleaning.first_per_key(df, ["k"]).collect()}
+    assert got == {"hot": (0.0, "r0"), "cold": (0.5, "b")}

@@ -169,3 +169,19 @@ def test_device_reach_error(spark):
     joined = approx.alias("a").join(exact.alias("e"), on[0] & on[1] & on[2])
     bad = joined.filter(F.abs(F.col("approx_devices") - F.col("n")) > F.col("n") * 0.05).count()
     assert bad <= 0.05 * joined.count()
+
+
+def test_csv_feed_binds_columns_by_position(spark, tmp_path):
+    from netpulse.sources import schemas
+
+    raw = feeds.read_named_feed(spark, data_dir(SMALL), feeds.SUBSCRIBER_FEED)
+    path = str(tmp_path / "csv")
+    # Headers are renamed on purpose: the declared schema binds by position.
+    renamed = raw.toDF(*[f"Col {i}" for i in range(len(raw.columns))])
+    renamed.write.option("header", True).csv(path)
+    back = feeds.read_feed(spark, path, schemas.SUBSCRIBER_FEED, fmt="csv")
+    assert back.columns == raw.columns and back.count() == raw.count()
+    # The CSV writer trims outer spaces and writes empty text as NULL.
+    ids = {r.customer_id.strip() for r in back.collect() if r.customer_id}
+    assert ids == {r.customer_id.strip() for r in raw.collect() if r.customer_id and r.customer_id.strip()}
+    assert back.filter("tenure IS NULL").count() == raw.filter("tenure IS NULL").count()
