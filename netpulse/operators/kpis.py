@@ -276,11 +276,12 @@ def period_network_kpis(sessions: DataFrame, grain: str = "day") -> DataFrame:
     )
 
 
-def hourly_device_reach(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
+def hourly_device_reach(sessions: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct device models per (date, hour, location).
 
-    HyperLogLog++ keeps a fixed-size sketch per group, so the hot site costs
-    no more memory than any other; ``rsd`` is its relative standard error.
+    HyperLogLog++ keeps a fixed-size sketch per group (4,096 registers at
+    2% relative standard error, so 95% of estimates fall well within 5%), and
+    the hot site costs no more memory than any other.
     """
     return sessions.groupBy("event_date", "event_hour", "location").agg(
         F.count(F.lit(1)).alias("sessions"),
