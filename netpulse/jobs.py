@@ -486,12 +486,18 @@ def cluster_kpi_tables(spark: SparkSession, folder: str) -> DataFrame:
 def column_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-column statistics of the hourly network KPI table; also stores
     them in the catalog (``ANALYZE TABLE``)."""
-    df = Layers(spark, folder).network_kpis()
-    path = new_run_dir(spark, "gold_network_kpis")
-    write_table(df, path, ["event_date", "network_type"])
-    name = register_table(spark, "gold_network_kpis", path)
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
-    return layout.column_stats(read_table(spark, path, df.schema))
+    df = Layers(spark, folder).network_kpis().persist()
+    try:
+        path = new_run_dir(spark, "gold_network_kpis")
+        write_table(df, path, ["event_date", "network_type"])
+        name = register_table(spark, "gold_network_kpis", path)
+        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+        # The stored rows are the persisted ones: read them from memory.
+        rows = layout.column_stats(df).collect()
+    finally:
+        df.unpersist()
+    return spark.createDataFrame(rows, "column_name string, data_type string, min_value string, "
+                                 "max_value string, null_count bigint, distinct_count bigint, row_count bigint")
 
 
 def file_inventory(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
