@@ -566,6 +566,14 @@ def star_daily_latency(spark, folder, year: int = 2025):
     )
 
 
+def star_daily_signal(spark, folder, year: int = 2025):
+    """Daily signal strength, score and poor share through the star schema."""
+    layers = Layers(spark, folder)
+    return star.star_daily_signal(
+        star.signal_fact(layers.silver_signal()), _calendar(spark), _cells(layers), year, star.calendar_rows()
+    )
+
+
 def star_peak_hours(spark, folder):
     """Latency, download and drop rate by hour, weekday and peak flag through the star schema."""
     layers = Layers(spark, folder)

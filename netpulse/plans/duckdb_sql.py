@@ -533,7 +533,15 @@ SELECT CAST(timezone('UTC', file_time) AS DATE) AS landing_date, count(*) AS row
        {cnt("ends_with(source_file, '_resend.csv')")} AS resent_rows, {cnt('ts IS NULL')} AS unparsed_rows
 FROM parsed GROUP BY 1"""
 
+STAR_DAILY_SIGNAL_SQL = f"""{_with(SILVER_SIGNAL_CTE)}
+SELECT event_date AS date_actual, network_type_clean AS network_type,
+       {mean('signal_strength_dbm')} AS avg_signal_strength_dbm, {mean('signal_score')} AS avg_signal_score,
+       {pct(cnt("signal_category = 'Poor'"), 'count(*)')} AS pct_poor_signal, count(*) AS measurement_count
+FROM silver_signal WHERE year(event_date) = 2025
+GROUP BY 1, 2 ORDER BY 1, 2"""
+
 QUERIES: dict[str, str] = {
+    "star_daily_signal": STAR_DAILY_SIGNAL_SQL,
     "region_kpis": REGION_KPIS_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,
     "health_ranking": HEALTH_RANKING_SQL,
