@@ -9,6 +9,8 @@ the session (``netpulse.lake.root``, else the cluster's shared
 from __future__ import annotations
 
 import datetime as dt
+import re
+import tempfile
 import uuid
 from dataclasses import dataclass, field
 
@@ -18,6 +20,10 @@ from pyspark.sql.types import StructType
 LAKE_ROOT_CONF = "netpulse.lake.root"
 
 
+class SharedFolderMissing(RuntimeError):
+    """No folder is configured that the driver and every executor share."""
+
+
 @dataclass(frozen=True)
 class RunStamp:
     """Identity of one job run: an 8-character batch id and its start time."""
@@ -28,13 +34,19 @@ class RunStamp:
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs: ``netpulse.lake.root`` when set,
-    else the cluster's ``spark.checkpoint.dir``, else the session's warehouse
-    folder - all of them storage the whole cluster sees."""
+    else the cluster's ``spark.checkpoint.dir``.
+
+    With neither set, a single-process session gets a temporary folder of its
+    own; on a cluster that folder would differ per machine, so it is an error.
+    """
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/netpulse-lake"
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise SharedFolderMissing(f"set {LAKE_ROOT_CONF} or spark.checkpoint.dir to storage that every executor reaches")
+        root = tempfile.mkdtemp(prefix="netpulse-lake-")
+        spark.conf.set(LAKE_ROOT_CONF, root)
     return root.rstrip("/")
 
 
@@ -71,6 +83,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate result once to the shared folder and read it back.
+
+    Cuts the lineage: later stages reread the files when an executor is lost,
+    and the planner sees the table's real size.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(
     df: DataFrame,
     path: str,
