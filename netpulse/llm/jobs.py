@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.storage import new_run_dir
-from . import decontamination, mixing, quality, simhash, token_codes
+from . import decontamination, html_content, line_dedup, mixing, passages, privacy, quality, rules, simhash, token_codes
 
 BPE_FILE = "byte_bpe_50k.json"
 #: Id that ends each document in the token files.
@@ -42,6 +42,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.words_taken(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
 
 
+def fuzzy_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that repeat across documents."""
+    return passages.repeated_passages(table(spark, folder, "documents"))
+
+
 def token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode all documents to token files, and account for each from there."""
     return encoded(table(spark, folder, "documents"), tokenizer_dir)
@@ -59,3 +64,38 @@ def encoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts per kind, a digest of the
+    entities' spans, and all spans with the terms that reveal an entity."""
+    found = privacy.sensitive_spans(table(spark, folder, "documents"))
+    kinds = F.array(*map(F.lit, (*privacy.KINDS, privacy.TERM)))
+    by_place = lambda spans: F.array_sort(F.transform(spans, lambda s: F.struct(s["begin"].alias("begin"), s["kind"].alias("kind"), s["end"].alias("end"))))
+    written = lambda spans: F.array_join(F.transform(by_place(spans), lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["begin"], s["end"])), ",")
+    found_kinds = F.transform("base", lambda s: s["kind"])
+    count = lambda kind: F.size(F.filter(found_kinds, lambda k: k == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(privacy.KINDS)]
+    base = F.sha2(written(F.col("base")), 256).alias("base_sha256")
+    return found.select(F.col("id").alias("doc_id"), *counts, base, written(F.concat("base", "terms")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = html_content.extract(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text").withColumn("n_chars", F.length("text").cast("long"))
+
+
+def rule_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule measurements of every document, and whether the newest policy
+    keeps it."""
+    rows = rules.ledger(table(spark, folder, "documents"))
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return rows.select("doc_id", *measures, (~rules.passes(1)).alias("base_failed"), rules.passes(max(rules.POLICIES)).alias("kept"), "failed")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the lines that repeat an earlier one and the documents
+    that have them first."""
+    found = line_dedup.without_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines", "first_docs")

@@ -175,6 +175,8 @@ def score(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_i
         F.coalesce("quality", "annotated").isNull().alias("unlabelled"),
     )
     votes = stored(votes, "votes")
+    if votes.isEmpty():
+        return docs.select(F.col(id_col).cast("long").alias(id_col), *[F.lit(0.0).alias(f) for f in FAULTS], F.lit(True).alias("kept"))
     # A labeller has three votes, so the patterns are few however many rows vote.
     counted = votes.groupBy(*FAULTS).count().collect()
     chosen = votes.orderBy("unlabelled", F.xxhash64("id"), "id").limit(sample_rows)
@@ -183,8 +185,8 @@ def score(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_i
         for r in counted:
             totals[r[fault]] = totals.get(r[fault], 0) + r["count"]
         names = sorted(totals)
-        patterns = np.array([[int(d) for d in p] for p in names]).reshape(len(names), -1)
-        posterior = estimate(patterns, np.array([totals[p] for p in names], float))[0] if names else []
+        patterns = np.array([[int(d) for d in p] for p in names])
+        posterior, _ = estimate(patterns, np.array([totals[p] for p in names], float))
         table = [(p, float(x)) for p, x in zip(names, posterior)]
         known = docs.sparkSession.createDataFrame(table, f"{fault} string, p_{fault} double")
         chosen = chosen.join(F.broadcast(known), fault)
