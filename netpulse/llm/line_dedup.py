@@ -19,10 +19,9 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 #: Similarity as a fraction, so that all bounds are exact.
 SIMILAR = (4, 5)
-#: Words are counted in so many cells, and these many of the fullest cells
-#: rank last, in two steps; any common order gives exact results.
+#: Words are counted in so many cells, whatever the corpus's vocabulary, and
+#: ordered by their cell's count; any common order gives exact results.
 CELLS = 1 << 16
-COMMON = (64, 1024)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -33,21 +32,23 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "line_no", F.array_distinct(words).alias("words"))
 
 
-def _common_cells(docs: DataFrame) -> list[int]:
-    """The fullest cells over all words of the corpus, fullest first."""
+def _cell_ranks(docs: DataFrame) -> Column:
+    """Constant array: each cell's place by its words in the corpus, rarest first."""
     words = docs.select(F.explode(F.split("text", BETWEEN_WORDS)).alias("word"))
-    cells = words.groupBy(F.pmod(F.hash("word"), F.lit(CELLS)).alias("cell")).count()
-    return [r.cell for r in cells.orderBy(F.desc("count"), "cell").limit(COMMON[1]).collect()]
+    counts = [0] * CELLS
+    for cell, n in words.groupBy(F.pmod(F.hash("word"), F.lit(CELLS))).count().collect():
+        counts[cell] = n
+    ranks = [0] * CELLS
+    for rank, cell in enumerate(sorted(range(CELLS), key=counts.__getitem__)):
+        ranks[cell] = rank
+    # One string, which the optimiser turns into an array once.
+    return F.split(F.lit(" ".join(map(str, ranks))), " ").cast("array<bigint>")
 
 
-def _rare_first(words: Column, common: list[int]) -> Column:
-    """Order word hashes by rarity class, then by value."""
-    if not common:
-        return F.array_sort(words)
-    cell = lambda w: F.pmod(w, F.lit(CELLS))
-    step = lambda w: F.when(~cell(w).isin(common), 0).when(~cell(w).isin(common[: COMMON[0]]), 1).otherwise(2).cast("long")
-    keyed = F.transform(words, lambda w: step(w) * (1 << 32) + w + (1 << 31))
-    return F.transform(F.array_sort(keyed), lambda k: (F.pmod(k, F.lit(1 << 32)) - (1 << 31)).cast("int"))
+def _rare_first(words: Column, ranks: Column) -> Column:
+    """Order word hashes by their cell's rank, then by value."""
+    keyed = F.transform(words, lambda w: F.get(ranks, F.pmod(w, F.lit(CELLS))) * (1 << 32) + w + (1 << 31))
+    return F.transform(F.sort_array(keyed), lambda k: (F.pmod(k, F.lit(1 << 32)) - (1 << 31)).cast("int"))
 
 
 def _alike(both: Column, n: Column, m: Column) -> Column:
@@ -57,11 +58,12 @@ def _alike(both: Column, n: Column, m: Column) -> Column:
 
 
 def _prefixes(lines: DataFrame) -> DataFrame:
-    """(word, at, n, line): the words of which similar lines share one."""
+    """(word, at, n, line): the words of which similar lines share one.  Sets
+    of three words or fewer are similar only if they are the same."""
     num, den = SIMILAR
     n = F.size("words")
     length = (n - F.ceil(n * num / den) + 1).cast("int")
-    return lines.select("line", n.alias("n"), F.posexplode(F.slice("words", F.lit(1), length)).alias("at", "word"))
+    return lines.where(n > 3).select("line", n.alias("n"), F.posexplode(F.slice("words", F.lit(1), length)).alias("at", "word"))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -90,8 +92,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     as one text each, at the same place.  Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    common = _common_cells(docs)
-    lines = _lines(docs).select("doc_id", "line_no", _rare_first(F.col("words"), common).alias("words"))
+    ranks = _cell_ranks(docs)
+    lines = _lines(docs).select("doc_id", "line_no", _rare_first(F.col("words"), ranks).alias("words"))
     place = F.struct("doc_id", "line_no")
     # Lines with the same words are one, known by its first place.
     distinct = lines.groupBy(F.xxhash64("words").alias("key")).agg(F.min(place).alias("line"), F.first("words").alias("words"))

@@ -41,7 +41,7 @@ def _repeated_words(grams: str) -> Column:
         F.transform(F.arrays_zip(placed.alias("p"), F.slice(placed, 2, F.size(grams)).alias("q")), lambda x: F.struct(x["p"].alias("p"), x["q"].alias("q"))),
         lambda x: x["p"]["g"] == x["q"]["g"],
     )
-    places = F.array_sort(F.array_distinct(F.flatten(F.transform(again, lambda x: F.array(x["p"]["i"], x["q"]["i"])))))
+    places = F.sort_array(F.array_distinct(F.flatten(F.transform(again, lambda x: F.array(x["p"]["i"], x["q"]["i"])))))
     zero = F.struct(F.lit(0).alias("n"), F.lit(-WINDOW_WORDS).alias("last"))
     add = lambda acc, i: F.struct((acc["n"] + F.least(F.lit(WINDOW_WORDS), i - acc["last"])).alias("n"), i.alias("last"))
     return F.aggregate(places, zero, add, lambda acc: acc["n"])
