@@ -52,7 +52,8 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     open_weight = F.sum("weight").over(fill.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     totals = totals.withColumn("level", (F.sum("source_size").over(every) * share - full) / open_weight)
     # The level of the first source that does not fill up holds for the rest.
-    final = F.min(F.when(F.col("room") > F.col("level") * F.col("weight"), F.col("level"))).over(every)
+    totals = totals.withColumn("place", F.row_number().over(fill))
+    final = F.min(F.when(F.col("room") > F.col("level") * F.col("weight"), F.struct("place", "level"))).over(every)["level"]
     totals = totals.withColumn("target", F.least(F.col("room"), F.coalesce(final * F.col("weight"), F.col("room"))))
     upto = by_name.rowsBetween(Window.unboundedPreceding, -1)
     return totals.select(

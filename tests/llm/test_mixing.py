@@ -49,6 +49,14 @@ def test_targets_and_words_taken(spark):
     assert {r.id: r.taken for r in mixing.words_taken(docs.repartition(7)).collect()} == {i: r.taken for i, r in got.items()}
 
 
+def test_targets_of_sources_alike_in_size(spark):
+    for n, spread in [(20, 50), (7, 900), (3, 0)]:
+        sizes = {f"s{i}": 1000 + i * 37 % (spread + 1) for i in range(n)}
+        rows = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()
+        want = stepwise_targets(sizes)
+        assert all(abs(r.target - want[r.source]) < 1e-6 * want[r.source] for r in rows) and len(rows) == n
+
+
 def test_every_prefix_is_close_to_the_mix(spark):
     docs = spark.createDataFrame(made_up_docs(), "doc_id long, text string, source string")
     known, pieces = mixing.mix(docs)

@@ -16,6 +16,6 @@ def test_stages_follow_each_other(spark):
         docs = corpus_pipeline.stored(docs, "test-pipeline")
         assert docs.columns == columns
         rows.append(docs.count())
-    assert rows[0] > rows[1] > rows[2] > rows[3] > 0
+    assert rows[0] > rows[1] > rows[2] > rows[3] > 0 and rows[4] > 0.8 * rows[3]
     last = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert last.count() == rows[4]
