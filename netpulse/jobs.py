@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from .operators import cleaning, kpis, layout, quality, star, versions
 from .plans import dashboards, insights, refresh
 from .sources import feeds, schemas
-from .sources.storage import RunStamp, new_run_dir, read_table, register_table, shared_root, write_table
+from .sources.storage import RunStamp, is_folder, new_run_dir, read_table, register_table, shared_root, write_table
 from .streaming import sessions as streams
 
 log = logging.getLogger("netpulse")
@@ -587,21 +587,17 @@ DEFAULT_USAGE_AS_OF = dt.date(2025, 5, 31)
 
 def _base_and_updates(spark: SparkSession, folder: str, with_multiple_lines: bool = False):
     """Version 0 (clean customers) and the update batches that can be applied:
-    batches before the first one that repeats a customer id."""
+    all but those that repeat a customer id, which are logged."""
     layers = Layers(spark, folder)
     bronze = layers.bronze(feeds.SUBSCRIBER_FEED)
     base = cleaning.clean_subscribers(bronze, layers.run.at, with_multiple_lines)
-    updates = layers.raw(feeds.UPDATES_FEED)
-    bad = versions.first_bad_batch(updates)
-    if bad is not None:
-        updates = updates.filter(F.col("batch_no") < bad)
-    return base, updates, bad
+    return base, versions.without_bad_batches(layers.raw(feeds.UPDATES_FEED))
 
 
 def subscriber_upsert(spark: SparkSession, folder: str, last_batch: int | None = None) -> DataFrame:
     """Apply update batches in order as new versions of the stored customer
     table; returns the table after the last applied batch.  A batch that
-    repeats a customer id raises ``DuplicateUpdateError``."""
+    repeats a customer id is rejected and logged; later ones still apply."""
     layers = Layers(spark, folder)
     table = versions.VersionedTable(spark, new_run_dir(spark, "silver_customer_versions"))
     table.create(layers.silver_customers())
@@ -611,20 +607,20 @@ def subscriber_upsert(spark: SparkSession, folder: str, last_batch: int | None =
 
 def subscribers_as_of(spark, folder, version: int | None = None, at: dt.datetime | None = None):
     """The customer table at a version or time (newest by default)."""
-    base, updates, _ = _base_and_updates(spark, folder)
+    base, updates = _base_and_updates(spark, folder)
     v = versions.resolve_version(versions.version_history(base, updates), version, at)
     return versions.state_at(base, updates, v)
 
 
 def load_history(spark, folder, n: int = 10):
     """The customer table's newest versions."""
-    base, updates, _ = _base_and_updates(spark, folder)
+    base, updates = _base_and_updates(spark, folder)
     return versions.load_history(versions.version_history(base, updates), n)
 
 
 def subscriber_version_diff(spark, folder, from_version: int = 0, to_version: int | None = None):
     """Customers inserted or changed between two versions."""
-    base, updates, _ = _base_and_updates(spark, folder)
+    base, updates = _base_and_updates(spark, folder)
     history = versions.version_history(base, updates)
     to_v = versions.resolve_version(history, to_version)
     from_v = versions.resolve_version(history, from_version)
@@ -635,20 +631,20 @@ def subscriber_version_diff(spark, folder, from_version: int = 0, to_version: in
 
 def customer_history_scd2(spark, folder):
     """Type-2 customer dimension over version 0 and every applied batch."""
-    base, updates, _ = _base_and_updates(spark, folder, with_multiple_lines=True)
+    base, updates = _base_and_updates(spark, folder, with_multiple_lines=True)
     return versions.customer_history_scd2(base, updates)
 
 
 def usage_fact(spark, folder, as_of: dt.date = DEFAULT_USAGE_AS_OF):
     """Customer usage fact for the period ending ``as_of``."""
-    base, updates, _ = _base_and_updates(spark, folder, with_multiple_lines=True)
+    base, updates = _base_and_updates(spark, folder, with_multiple_lines=True)
     state = versions.state_at(base.drop("multiple_lines"), updates, versions.version_on(updates, as_of))
     return versions.usage_fact(state, versions.customer_history_scd2(base, updates), as_of)
 
 
 def star_churn(spark, folder, as_of: dt.date = DEFAULT_USAGE_AS_OF):
     """Churn of current customers through the star schema."""
-    base, updates, _ = _base_and_updates(spark, folder, with_multiple_lines=True)
+    base, updates = _base_and_updates(spark, folder, with_multiple_lines=True)
     dim = versions.customer_history_scd2(base, updates)
     state = versions.state_at(base.drop("multiple_lines"), updates, versions.version_on(updates, as_of))
     return star.star_churn(versions.usage_fact(state, dim, as_of), dim)
@@ -661,7 +657,7 @@ def orphan_keys(spark, folder, as_of: dt.date = DEFAULT_USAGE_AS_OF):
     cal, cells = _calendar(spark), _cells(layers)
     devices = star.device_dimension(sessions)
     nf, sf = star.network_fact(sessions), star.signal_fact(signal)
-    base, updates, _ = _base_and_updates(spark, folder, with_multiple_lines=True)
+    base, updates = _base_and_updates(spark, folder, with_multiple_lines=True)
     dim = versions.customer_history_scd2(base, updates)
     state = versions.state_at(base.drop("multiple_lines"), updates, versions.version_on(updates, as_of))
     uf = versions.usage_fact(state, dim, as_of)
@@ -681,6 +677,10 @@ def orphan_keys(spark, folder, as_of: dt.date = DEFAULT_USAGE_AS_OF):
 # --------------------------------------------------------------- streaming
 
 def _event_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The event feed, as one file or as a folder of part files."""
+    path = f"{folder.rstrip('/')}/{feeds.EVENTS_FEED}.parquet"
+    if is_folder(spark, path):
+        return streams.read_stream_table(spark, path)
     return streams.read_stream_table(spark, folder, file_glob=f"{feeds.EVENTS_FEED}.parquet")
 
 
@@ -712,7 +712,7 @@ def stream_hourly_kpis(spark: SparkSession, folder: str, root: str | None = None
     stream_silver_sessions(spark, folder, root)
     silver = streams.read_stream_table(spark, f"{root}/silver", streams.SILVER_EVENTS)
     _run(streams.stream_hourly_kpis(silver, f"{root}/gold", f"{root}/_checkpoints/gold", available_now=True))
-    streams.close_windows(spark, f"{root}/silver", f"{root}/gold")
+    streams.close_windows(spark, f"{root}/gold")
     return streams.read_hourly_kpis(spark, f"{root}/gold")
 
 

@@ -16,7 +16,8 @@ from pyspark.sql.types import DecimalType
 
 # Decimal image of a measure: 12 integer digits and 6 fractional digits cover
 # every feed value (they carry at most two decimals) while keeping the
-# per-row value long-backed, so sums and means stay exact.
+# per-row value long-backed, so sums and means stay exact.  A group with any
+# value beyond that is summed in doubles instead.
 MEASURE_DECIMAL = DecimalType(18, 6)
 # Decimal image used to round a single computed double (a deviation, a
 # ratio): wide enough that the double's shortest decimal text is kept whole.
@@ -30,15 +31,20 @@ def _col(c: Column | str) -> Column:
 
 
 def as_decimal(c: Column | str) -> Column:
-    """The column's exact decimal value; NULL for NULL, NaN and infinities."""
+    """The column's decimal value; NULL where it does not fit."""
     return _col(c).try_cast(MEASURE_DECIMAL)
 
 
+def _inexact(c: Column) -> Column:
+    """Aggregate: whether some value of the group has no exact decimal image."""
+    return F.max(~as_decimal(c).cast("double").eqNullSafe(c.cast("double"))).eqNullSafe(True)
+
+
 def round_half_up(c: Column | str, places: int = 2) -> Column:
     """Round a double half away from zero on its decimal value, keeping NaN."""
     c = _col(c)
     dec = F.round(c.try_cast(ROUNDING_DECIMAL), places).cast("double")
-    return F.when(F.isnan(c), F.lit(NAN)).otherwise(dec)
+    return F.when(F.isnan(c), F.lit(NAN)).otherwise(F.coalesce(dec, c))
 
 
 def decimal_round(c: Column, places: int = 2) -> Column:
@@ -58,21 +64,25 @@ def mean_r(c: Column | str, places: int = 2) -> Column:
     gives NULL.
     """
     c = _col(c)
-    exact = F.round(F.avg(as_decimal(c)), places).cast("double")
+    exact = F.when(_inexact(c), round_half_up(F.avg(c.cast("double")), places)).otherwise(
+        F.round(F.avg(as_decimal(c)), places).cast("double")
+    )
     return F.when(has_nan(c), F.lit(NAN)).otherwise(exact)
 
 
 def sum_r(c: Column | str, places: int = 2) -> Column:
     """Aggregate: exact sum of the non-NULL values rounded half up."""
     c = _col(c)
-    exact = F.round(F.sum(as_decimal(c)), places).cast("double")
+    exact = F.when(_inexact(c), round_half_up(F.sum(c.cast("double")), places)).otherwise(
+        F.round(F.sum(as_decimal(c)), places).cast("double")
+    )
     return F.when(has_nan(c), F.lit(NAN)).otherwise(exact)
 
 
 def mean_exact(c: Column | str) -> Column:
     """Aggregate: unrounded mean, computed exactly and returned as a double."""
     c = _col(c)
-    exact = F.avg(as_decimal(c)).cast("double")
+    exact = F.when(_inexact(c), F.avg(c.cast("double"))).otherwise(F.avg(as_decimal(c)).cast("double"))
     return F.when(has_nan(c), F.lit(NAN)).otherwise(exact)
 
 

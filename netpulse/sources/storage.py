@@ -63,6 +63,18 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder, in any file system that Spark reads."""
+    fs, p = _fs(spark, path)
+    return fs.getFileStatus(p).isDirectory()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def create_marker(spark: SparkSession, path: str) -> bool:
     """Atomically create an empty marker file; False if it already exists."""
     fs, p = _fs(spark, path)

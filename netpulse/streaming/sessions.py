@@ -4,14 +4,17 @@ cleaning and hourly event-time KPIs.
 Every hop reads a stream and appends to a Parquet table with its own
 checkpoint, so a stop and restart resumes from the last committed
 micro-batch: the file sink commits each batch once, and the checkpoint
-records which input was read.  The hourly KPIs are the only stateful hop:
-a 2-hour watermark bounds the dedup and window state, and append mode emits
-each window once, after the watermark has passed its end.
+records which input was read.  The hourly KPIs keep the events seen so far in
+a table beside the windows: redeliveries can come days later with another
+event time, which no watermark would cover.  Each window is emitted once, when
+the newest event is two hours past its end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
@@ -19,6 +22,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from ..functions import features as fx
 from ..numeric import count_true, mean_r, pct_r
 from ..sources.schemas import SESSION_EVENTS
+from ..sources.storage import exists, stored
 
 BRONZE_TRIGGER = "10 seconds"
 SILVER_TRIGGER = "30 seconds"
@@ -100,23 +104,19 @@ def stream_silver(
     return _start(clean_events(bronze), path, checkpoint, trigger, available_now)
 
 
-def hourly_kpis(silver: DataFrame) -> DataFrame:
-    """Hourly KPIs per (hour window, location, network type) of a cleaned
-    event stream (or table).
+def first_deliveries(silver: DataFrame) -> DataFrame:
+    """Each event once, as it was delivered first."""
+    rest = [c for c in silver.columns if c != "event_id"]
+    first = F.min(F.struct("arrived_at", *[c for c in rest if c != "arrived_at"])).alias("first")
+    return silver.groupBy("event_id").agg(first).select("event_id", *[F.col(f"first.{c}").alias(c) for c in rest])
 
-    An event counts once (by event id) and only when it arrived at most two
-    hours after it happened.  The lateness test is per event; the watermark
-    of the same width then guarantees no counted event is ever older than
-    the watermark, so state stays bounded and each window is final when
-    emitted.
-    """
+
+def hourly_kpis(events: DataFrame) -> DataFrame:
+    """Hourly KPIs per (hour window, location, network type) of events that
+    stand once each.  An event counts only when its first delivery arrived at
+    most two hours after it happened."""
     lateness = F.unix_micros("arrived_at") - F.unix_micros("event_timestamp")
-    on_time = silver.filter(lateness <= MAX_LATENESS_MICROS)
-    if silver.isStreaming:
-        on_time = on_time.withWatermark("event_timestamp", MAX_LATENESS)
-    # Copies of an event share its time, so keying on both keeps the dedup
-    # state evictable by the watermark.
-    unique = on_time.dropDuplicates(["event_id", "event_timestamp"])
+    unique = events.filter(lateness <= MAX_LATENESS_MICROS)
     agg = unique.groupBy(F.window("event_timestamp", "1 hour"), "location", "network_type").agg(
         F.count(F.lit(1)).alias("sessions"),
         mean_r("latency_ms").alias("avg_latency_ms"),
@@ -136,13 +136,44 @@ def hourly_kpis(silver: DataFrame) -> DataFrame:
     )
 
 
+def _emit(spark: SparkSession, path: str, folder: str, closed_before: Column | None) -> None:
+    """Write the finished windows that no other folder of the table holds.
+
+    ``closed_before`` is the end of the last finished window; None finishes
+    all.  A folder is replaced when its batch is replayed.
+    """
+    windows = hourly_kpis(spark.read.parquet(f"{path}/events"))
+    if closed_before is not None:
+        windows = windows.where(F.col("window_end") <= closed_before)
+    if exists(spark, f"{path}/windows"):
+        others = spark.read.parquet(f"{path}/windows").where(F.col("part") != folder)
+        keys = ("window_start", "location", "network_type")
+        done = others.select(*[F.col(k).alias(f"_{k}") for k in keys])
+        same = F.lit(True)
+        for k in keys:
+            same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
+        windows = windows.join(done, same, "left_anti")
+    # Materialised first: the folder written may be one that was listed.
+    windows = stored(windows, "hourly-windows")
+    windows.write.mode("overwrite").parquet(f"{path}/windows/part={folder}")
+
+
 def _batch_writer(path: str):
-    """Write each micro-batch to its own ``batch_id=<n>`` folder, replacing it:
-    a batch replayed after a failure rewrites the same folder, so every
-    window lands exactly once."""
+    """Keep each micro-batch's new events, then emit the windows that the
+    2-hour watermark has passed.  Both go to folders of the batch, which a
+    replay replaces, so every event counts and every window lands once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        new = first_deliveries(batch)
+        if exists(spark, f"{path}/events"):
+            seen = spark.read.parquet(f"{path}/events").where(F.col("batch_id") != batch_id).select("event_id")
+            new = new.join(seen, "event_id", "left_anti")
+        new = stored(new, "new-events")
+        new.write.mode("overwrite").parquet(f"{path}/events/batch_id={batch_id}")
+        newest = spark.read.parquet(f"{path}/events").agg(F.max("event_timestamp").alias("t")).first()["t"]
+        if newest is not None:
+            _emit(spark, path, f"b{batch_id}", F.lit(newest) - F.expr(f"interval {MAX_LATENESS}"))
 
     return write
 
@@ -151,36 +182,17 @@ def stream_hourly_kpis(
     silver: DataFrame, path: str, checkpoint: str, trigger: str = SILVER_TRIGGER, available_now: bool = False
 ) -> StreamingQuery:
     """Append finished hourly windows to the gold stream table."""
-    writer = (
-        hourly_kpis(silver)
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(path))
-    )
+    writer = silver.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
 
 
 def read_hourly_kpis(spark: SparkSession, path: str) -> DataFrame:
     """The gold stream table's rows (all batch folders)."""
-    return spark.read.parquet(path).select(*HOURLY_KPIS.fieldNames())
-
-
-def close_windows(spark: SparkSession, silver_path: str, gold_path: str) -> None:
-    """At the end of a finished input, append the windows the watermark still
-    holds open: the batch result over the silver table minus the windows
-    already emitted (matched null-safely on window, location and type).
-    Only for a stream whose input has ended; a live stream keeps emitting
-    windows itself."""
-    silver = spark.read.schema(SILVER_EVENTS).parquet(silver_path)
-    done = read_hourly_kpis(spark, gold_path).select(
-        F.col("window_start").alias("_ws"), F.col("location").alias("_loc"), F.col("network_type").alias("_nt")
-    )
-    final = hourly_kpis(silver)
-    on = (
-        F.col("window_start").eqNullSafe(F.col("_ws"))
-        & F.col("location").eqNullSafe(F.col("_loc"))
-        & F.col("network_type").eqNullSafe(F.col("_nt"))
-    )
-    remaining = final.join(done, on, "left_anti")
-    remaining.select(*HOURLY_KPIS.fieldNames()).write.mode("overwrite").parquet(f"{gold_path}/batch_id=closed")
+    return spark.read.parquet(f"{path}/windows").select(*HOURLY_KPIS.fieldNames())
+
+
+def close_windows(spark: SparkSession, gold_path: str) -> None:
+    """At the end of a finished input, emit the windows that the watermark
+    still holds open.  Later events of an emitted window count as too late."""
+    _emit(spark, gold_path, f"end-{uuid.uuid4().hex[:8]}", None)

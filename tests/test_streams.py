@@ -1,13 +1,16 @@
 """Session streams: bronze and silver hops across stops and restarts, and
-hourly event-time KPIs against the same computation in batch."""
+hourly event-time KPIs against a count event by event."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+from netpulse import jobs
 from netpulse.sources.schemas import SESSION_EVENTS
 from netpulse.streaming import sessions as st
 
@@ -60,23 +63,49 @@ def test_bronze_and_silver_survive_restarts(spark, tmp_path):
     assert all(r.signal_category == "Poor" for r in labels if r.signal_strength_dbm is None)
 
 
-def test_hourly_kpis_stream_equals_batch(spark, tmp_path):
-    from netpulse import jobs
+def _expected_sessions(events):
+    """Sessions per window, location and type, counted event by event."""
+    first = {}
+    for e in events:
+        if (e.latency_ms or 0) > 0 and (e.download_mbps or 0) > 0:
+            if e.event_id not in first or e.arrived_at < first[e.event_id].arrived_at:
+                first[e.event_id] = e
+    counts = Counter()
+    for e in first.values():
+        if e.arrived_at - e.event_timestamp <= dt.timedelta(hours=2):
+            counts[e.event_timestamp.replace(minute=0, second=0, microsecond=0), e.location, e.network_type] += 1
+    return counts
 
-    folder = data_dir("sf0.001")
+
+def _counted(gold):
+    rows = gold.collect()
+    counts = {(r.window_start, r.location, r.network_type): r.sessions for r in rows}
+    assert len(counts) == len(rows)  # each window once
+    return counts
+
+
+def test_hourly_windows_across_restarts(spark, tmp_path):
+    events, parts = _landing_in_chunks(spark, str(tmp_path / "staging"), 3)
+    landing = tmp_path / "landing" / "session_events.parquet"  # a folder of part files
+    os.makedirs(landing)
     root = str(tmp_path / "stream")
-    gold = jobs.stream_hourly_kpis(spark, folder, root)
-    silver = spark.read.schema(st.SILVER_EVENTS).parquet(f"{root}/silver")
-    batch = st.hourly_kpis(silver)
-    assert normalized(gold.collect()) == normalized(batch.select(*gold.columns).collect())
-    # Each window once.
-    keys = gold.groupBy("window_start", "location", "network_type").count().filter("count > 1")
-    assert keys.count() == 0
+    for i, part in enumerate(parts):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                shutil.copy(os.path.join(part, name), landing / f"part-{i:03d}.parquet")
+    gold = _counted(jobs.stream_hourly_kpis(spark, str(landing.parent), root))
+    assert gold == _expected_sessions(events.collect())
+    # A run without new input changes nothing.
+    assert _counted(jobs.stream_hourly_kpis(spark, str(landing.parent), root)) == gold
+
 
+def test_redelivered_events_count_once_by_first_arrival(spark, tmp_path):
+    gold = _counted(jobs.stream_hourly_kpis(spark, data_dir("odd"), str(tmp_path / "stream")))
+    events = spark.read.schema(SESSION_EVENTS).parquet(f"{data_dir('odd')}/session_events.parquet").collect()
+    assert gold == _expected_sessions(events)
 
-def test_hourly_kpis_drop_late_and_repeated_events(spark):
-    import datetime as dt
 
+def test_hourly_kpis_drop_late_events(spark):
     t0 = dt.datetime(2025, 5, 1, 10, 15, tzinfo=dt.timezone.utc)
     rows = [
         (1, t0, t0 + dt.timedelta(seconds=5), 10.0, 100.0, True),
@@ -88,7 +117,7 @@ def test_hourly_kpis_drop_late_and_repeated_events(spark):
         rows, "event_id bigint, event_timestamp timestamp, arrived_at timestamp, latency_ms double, "
         "download_mbps double, dropped_connection boolean"
     ).withColumn("location", F.lit("Site")).withColumn("network_type", F.lit("5G"))
-    r = st.hourly_kpis(df).first()
+    r = st.hourly_kpis(st.first_deliveries(df)).first()
     assert (r.sessions, r.avg_latency_ms, r.avg_download_mbps, r.dropped_connections, r.drop_rate_pct) == (
         2, 20.0, 75.0, 1, 50.0,
     )
