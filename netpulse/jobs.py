@@ -48,8 +48,8 @@ class Layers:
     def silver_customers(self) -> DataFrame:
         return cleaning.clean_subscribers(self.bronze(feeds.SUBSCRIBER_FEED), self.run.at)
 
-    def network_kpis(self) -> DataFrame:
-        return kpis.network_kpis(self.silver_sessions(), self.run.at)
+    def network_kpis(self, devices: bool = True) -> DataFrame:
+        return kpis.network_kpis(self.silver_sessions(), self.run.at, devices)
 
     def signal_quality(self) -> DataFrame:
         return kpis.signal_quality_kpis(self.silver_signal(), self.run.at)
@@ -202,7 +202,7 @@ def hourly_device_reach_approx(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------- dashboards
 
 def _net(spark: SparkSession, folder: str) -> DataFrame:
-    return Layers(spark, folder).network_kpis()
+    return Layers(spark, folder).network_kpis(devices=False)
 
 
 def _sig(spark: SparkSession, folder: str) -> DataFrame:

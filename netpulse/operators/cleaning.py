@@ -28,7 +28,10 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str] | None = None
     rest = [c for c in df.columns if c not in order]
     row = F.struct(*[F.col(c) for c in order + rest]).alias("_row")
     kept = df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(F.min(row).alias("_row"))
-    return kept.select("_row.*").select(*df.columns)
+    # Keys come from the grouping columns, so that filters on them apply
+    # before the shuffle; grouping would turn -0.0 into 0.0, so not doubles.
+    grouped = {k: f"_k{i}" for i, k in enumerate(keys) if dict(df.dtypes)[k] not in ("double", "float")}
+    return kept.select(*[F.col(grouped.get(c, f"_row.{c}")).alias(c) for c in df.columns])
 
 
 def require_columns(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -55,9 +55,10 @@ def with_distinct_count(agg: DataFrame, rows: DataFrame, keys: list[str], col: s
     return agg.join(renamed, on, "left").drop(*[f"_dk_{k}" for k in keys])
 
 
-def network_kpis(sessions: DataFrame, gold_at: dt.datetime | None = None) -> DataFrame:
+def network_kpis(sessions: DataFrame, gold_at: dt.datetime | None = None, devices: bool = True) -> DataFrame:
     """Hourly network KPI table from clean sessions, one row per
-    (date, hour, location, network type, carrier)."""
+    (date, hour, location, network type, carrier).  Without ``devices`` the
+    distinct device count, which costs an aggregate of its own, is left out."""
     agg = sessions.groupBy(*NETWORK_KPI_KEYS).agg(
         mean_r("download_mbps").alias("avg_download_mbps"),
         mean_r("upload_mbps").alias("avg_upload_mbps"),
@@ -77,7 +78,8 @@ def network_kpis(sessions: DataFrame, gold_at: dt.datetime | None = None) -> Dat
         mean_r("video_quality_score").alias("avg_video_quality_score"),
         count_true("vonr_enabled_bool").alias("_vonr"),
     )
-    agg = with_distinct_count(agg, sessions, NETWORK_KPI_KEYS, "device_model", "unique_devices")
+    if devices:
+        agg = with_distinct_count(agg, sessions, NETWORK_KPI_KEYS, "device_model", "unique_devices")
     out = agg.select(
         *NETWORK_KPI_KEYS,
         "avg_download_mbps",
@@ -98,7 +100,7 @@ def network_kpis(sessions: DataFrame, gold_at: dt.datetime | None = None) -> Dat
         "avg_network_quality_index",
         "avg_video_quality_score",
         pct_r("_vonr", "total_sessions").alias("vonr_penetration_pct"),
-        "unique_devices",
+        *(["unique_devices"] if devices else []),
     )
     out = out.withColumn(
         "network_health_score",

@@ -39,6 +39,12 @@ def test_raw_scan_gets_filters_and_pruned_columns(spark):
     assert "PushedFilters: [IsNotNull(location), IsNotNull(download_speed_mbps), IsNotNull(latency_ms)" in text
 
 
+def test_date_filter_applies_before_the_dedup_shuffle(spark):
+    tree = jobs.latency_timeline(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert tree.count("Aggregate [") == 2  # the dedup and the KPIs, no device count
+    assert ">= 2025-05-01" in tree[tree.rindex("Aggregate [") :]
+
+
 def test_top_k_is_not_a_full_sort(spark):
     text = plan(jobs.health_ranking(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in text
