@@ -612,6 +612,22 @@ def subscribers_as_of(spark, folder, version: int | None = None, at: dt.datetime
     return versions.state_at(base, updates, v)
 
 
+DEFAULT_MOMENT = dt.datetime(2025, 5, 15, 4, tzinfo=dt.timezone.utc)
+
+
+def subscribers_at_moment(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_MOMENT) -> DataFrame:
+    """The customer table at a moment, with the version that the moment
+    selects: the last one whose batch had arrived completely."""
+    base, updates = _base_and_updates(spark, folder)
+    history = versions.version_history(base, updates)
+    v = versions.resolve_version(history, at=as_of)
+    chosen = history.where(F.col("version") == v).select("version", "loaded_at")
+    # One row, so every customer gets it.
+    return versions.state_at(base, updates, v).withColumn("version", F.lit(v).cast("long")).join(
+        F.broadcast(chosen), "version"
+    ).select("version", "loaded_at", *schemas.SILVER_CUSTOMER.fieldNames())
+
+
 def load_history(spark, folder, n: int = 10):
     """The customer table's newest versions."""
     base, updates = _base_and_updates(spark, folder)

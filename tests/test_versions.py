@@ -169,3 +169,15 @@ def test_usage_fact_keys_exist(spark):
     assert fact.filter(F.col("customer_key").isNull()).count() == 0
     assert fact.select("customer_id").distinct().count() == fact.count()
     assert {r.time_key for r in fact.select("time_key").distinct().collect()} == {2025053100}
+
+
+def test_a_moment_selects_the_last_complete_batch(spark):
+    folder = data_dir("sf0.01")
+    loads = {r.version: r.loaded_at for r in jobs.load_history(spark, folder, 100).collect()}
+    moment = loads[15].astimezone(UTC)
+    for at, version in [(moment, 15), (moment - dt.timedelta(microseconds=1), 14), (loads[16].astimezone(UTC) - dt.timedelta(seconds=1), 15)]:
+        got = jobs.subscribers_at_moment(spark, folder, at)
+        assert {(r.version, r.loaded_at) for r in got.select("version", "loaded_at").distinct().collect()} == {(version, loads[version])}
+        assert got.count() == jobs.subscribers_as_of(spark, folder, version).count()
+    with pytest.raises(ValueError):
+        jobs.subscribers_at_moment(spark, folder, dt.datetime(2025, 4, 1, tzinfo=UTC))
