@@ -25,11 +25,11 @@ CELLS = 1 << 16
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, words): word hashes of every line with a word."""
+    """(doc_id, line_no, words): sorted word hashes of every line with a word."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE))).where("line != ''")
     words = F.transform(F.split("line", BETWEEN_WORDS), lambda w: F.hash(w))
-    return lines.select("doc_id", "line_no", F.array_distinct(words).alias("words"))
+    return lines.select("doc_id", "line_no", F.sort_array(F.array_distinct(words)).alias("words"))
 
 
 def _cell_ranks(docs: DataFrame) -> Column:
@@ -93,11 +93,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     ranks = _cell_ranks(docs)
-    lines = _lines(docs).select("doc_id", "line_no", _rare_first(F.col("words"), ranks).alias("words"))
+    lines = _lines(docs)
     place = F.struct("doc_id", "line_no")
     # Lines with the same words are one, known by its first place.
     distinct = lines.groupBy(F.xxhash64("words").alias("key")).agg(F.min(place).alias("line"), F.first("words").alias("words"))
-    distinct = stored(distinct, "lines")
+    distinct = stored(distinct.withColumn("words", _rare_first(F.col("words"), ranks)), "lines")
 
     by_word = Window.partitionBy("word")
     head = F.struct("line", "n", "at")
