@@ -169,7 +169,8 @@ def contamination(
     )
     near = found.join(items, "item").groupBy("doc_id").agg(F.count_distinct("item_id").alias("near_items"))
     hits = near.join(exact, "doc_id", "left").select("doc_id", _covered("spans").alias("n_hit"), "items", "near_items")
-    counted = docs.select("doc_id", count_words(split_words(F.col("text"))).alias("n_words"))
+    # Split first: counting looks at the words several times.
+    counted = docs.select("doc_id", split_words(F.col("text")).alias("words")).select("doc_id", count_words(F.col("words")).alias("n_words"))
     zero = F.lit(0).cast("long")
     rows = counted.join(hits, "doc_id", "left").select(
         F.col("doc_id").alias(id_col),
