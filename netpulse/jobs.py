@@ -20,14 +20,30 @@ from pyspark.sql import functions as F
 from .operators import cleaning, kpis, layout, quality, star, versions
 from .plans import dashboards, insights, refresh
 from .sources import feeds, schemas
-from .sources.storage import RunStamp, is_folder, new_run_dir, read_table, register_table, shared_root, write_table
+from .sources.storage import (
+    RunStamp,
+    add_column,
+    exists,
+    is_folder,
+    new_run_dir,
+    read_table,
+    register_table,
+    shared_root,
+    stored,
+    write_table,
+)
 from .streaming import sessions as streams
 
 log = logging.getLogger("netpulse")
 
 
 class Layers:
-    """Lazy bronze, silver and gold DataFrames of one landing folder."""
+    """Lazy bronze, silver and gold DataFrames of one folder.
+
+    Gold comes from the stored tables when the folder is a refresh's output
+    root, so reports read only the partitions and columns they need; from a
+    landing folder it is derived from the raw feeds.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, run: RunStamp | None = None):
         self.spark, self.folder = spark, folder
@@ -48,17 +64,28 @@ class Layers:
     def silver_customers(self) -> DataFrame:
         return cleaning.clean_subscribers(self.bronze(feeds.SUBSCRIBER_FEED), self.run.at)
 
+    def _gold(self, name: str, build, silver, silver_schema) -> DataFrame:
+        """A stored gold table, else ``build`` over the silver rows."""
+        path = refresh.RefreshPaths(self.folder).table("gold", name)
+        if not exists(self.spark, path):
+            return build(silver())
+        return read_table(self.spark, path, build(self.spark.createDataFrame([], silver_schema)).schema)
+
     def network_kpis(self, devices: bool = True) -> DataFrame:
-        return kpis.network_kpis(self.silver_sessions(), self.run.at, devices)
+        build = lambda silver: kpis.network_kpis(silver, self.run.at, devices)
+        return self._gold("gold_network_kpis", build, self.silver_sessions, schemas.SILVER_SESSIONS)
 
     def signal_quality(self) -> DataFrame:
-        return kpis.signal_quality_kpis(self.silver_signal(), self.run.at)
+        build = lambda silver: kpis.signal_quality_kpis(silver, self.run.at)
+        return self._gold("gold_signal_quality", build, self.silver_signal, schemas.SILVER_SIGNAL)
 
     def customer_experience(self) -> DataFrame:
-        return kpis.customer_experience(self.silver_customers(), self.run.at)
+        build = lambda silver: kpis.customer_experience(silver, self.run.at)
+        return self._gold("gold_customer_experience", build, self.silver_customers, schemas.SILVER_CUSTOMER)
 
     def churn_cohorts(self) -> DataFrame:
-        return kpis.churn_cohorts(self.silver_customers(), self.run.at)
+        build = lambda silver: kpis.churn_cohorts(silver, self.run.at)
+        return self._gold("gold_churn_analysis", build, self.silver_customers, schemas.SILVER_CUSTOMER)
 
 
 # ------------------------------------------------------------------ bronze
@@ -351,6 +378,11 @@ def signal_vs_drops(spark, folder):
     return insights.signal_vs_drops(layers.silver_signal(), layers.silver_sessions())
 
 
+def latency_spikes(spark, folder):
+    """Hours when a location's latency jumps far above its own recent level."""
+    return insights.latency_spikes(Layers(spark, folder).silver_sessions())
+
+
 def daypart_performance(spark, folder):
     """Latency, drop rate and quality index by part of day."""
     return insights.daypart_performance(Layers(spark, folder).silver_sessions())
@@ -470,34 +502,34 @@ def cluster_kpi_tables(spark: SparkSession, folder: str) -> DataFrame:
     each written to a new location with its partitioning kept."""
     layers = Layers(spark, folder)
     frames = {
-        "silver_network_performance": layers.silver_sessions(),
-        "gold_network_kpis": layers.network_kpis(),
-        "gold_signal_quality": layers.signal_quality(),
-        "gold_customer_experience": layers.customer_experience(),
+        "silver_network_performance": layers.silver_sessions,
+        "gold_network_kpis": layers.network_kpis,
+        "gold_signal_quality": layers.signal_quality,
+        "gold_customer_experience": layers.customer_experience,
     }
-    persisted = {name: df.persist() for name, df in frames.items()}
-    try:
-        return refresh.cluster_tables(spark, persisted, f"{new_run_dir(spark, 'layout')}/clustered")
-    finally:
-        for df in persisted.values():
-            df.unpersist()
+    dest = f"{new_run_dir(spark, 'layout')}/clustered"
+    # Each table is computed once and read from its files from then on.
+    tables = {name: stored(build(), name) for name, build in frames.items()}
+    return refresh.cluster_tables(spark, tables, dest)
 
 
-def column_stats(spark: SparkSession, folder: str) -> DataFrame:
+def column_stats(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Per-column statistics of the hourly network KPI table; also stores
-    them in the catalog (``ANALYZE TABLE``)."""
-    df = Layers(spark, folder).network_kpis().persist()
-    try:
-        path = new_run_dir(spark, "gold_network_kpis")
+    them in the catalog (``ANALYZE TABLE``).
+
+    ``table`` names a catalog table to describe.  By default the KPI table is
+    computed and stored as ``network_kpis_profile``, which leaves the tables
+    of a refresh alone."""
+    if table is None:
+        df = Layers(spark, folder).network_kpis()
+        path = new_run_dir(spark, "network_kpis_profile")
         write_table(df, path, ["event_date", "network_type"])
-        name = register_table(spark, "gold_network_kpis", path)
-        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
-        # The stored rows are the persisted ones: read them from memory.
-        rows = layout.column_stats(df).collect()
-    finally:
-        df.unpersist()
-    return spark.createDataFrame(rows, "column_name string, data_type string, min_value string, "
-                                 "max_value string, null_count bigint, distinct_count bigint, row_count bigint")
+        table = register_table(spark, "network_kpis_profile", path)
+        df = read_table(spark, path, df.schema)
+    else:
+        df = spark.table(table)
+    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
+    return layout.column_stats(df)
 
 
 def file_inventory(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -514,11 +546,12 @@ NPS_COMMENT = "Net promoter score from customer surveys"
 
 
 def add_nps_column(spark: SparkSession, folder: str) -> DataFrame:
-    """Add a nullable ``nps_score`` column to the stored silver session table
-    without rewriting its files; returns its keys with the new column."""
-    path, _ = _stored_silver_sessions(spark, folder)
-    name = register_table(spark, "silver_network_performance", path)
-    layout.add_column(spark, name, "nps_score", "DOUBLE", NPS_COMMENT)
+    """Add a nullable ``nps_score`` column to the silver session table, as
+    ``clean_sessions`` stores it, without rewriting its files; later loads of
+    the table keep the column.  Returns the table's keys with it."""
+    clean_sessions(spark, folder)
+    name = "netpulse.silver_network_performance"
+    add_column(spark, name, "nps_score", "DOUBLE", NPS_COMMENT)
     return spark.table(name).select("event_timestamp", "location", "device_model", "nps_score")
 
 

@@ -7,11 +7,11 @@ cohorts - with session- or customer-weighted figures.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import features as fx
-from ..numeric import count_true, mean_r, pct_r
+from ..numeric import MEASURE_DECIMAL, count_true, decimal_round, mean_r, pct_r
 
 
 def signal_vs_drops(signal: DataFrame, sessions: DataFrame, poor_share: float = 30.0) -> DataFrame:
@@ -40,6 +40,46 @@ def signal_vs_drops(signal: DataFrame, sessions: DataFrame, poor_share: float =
     )
 
 
+def latency_spikes(sessions: DataFrame, baseline_hours: int = 168, least_hours: int = 12, deviations: int = 3) -> DataFrame:
+    """Hours when a location's latency stands far above its own recent level,
+    with the share of highly congested sessions then and before.
+
+    Each (location, network type) is a series of hourly means.  An hour is a
+    spike when it exceeds the mean of the series' hours in the
+    ``baseline_hours`` before it by more than ``deviations`` sample standard
+    deviations; fewer than ``least_hours`` such hours give no baseline.
+    Sessions are aggregated per hour first, so a series has at most one row an
+    hour however busy the site is.
+    """
+    hour = F.floor(F.unix_seconds("event_timestamp") / 3600).alias("_hour")
+    hourly = sessions.where("latency_ms is not null and not isnan(latency_ms)").groupBy("location", "network_type", hour).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg(F.col("latency_ms").cast(MEASURE_DECIMAL)).alias("_latency"),
+        F.count_if(F.col("congestion_level") == "High").alias("_high"),
+    )
+    before = Window.partitionBy("location", "network_type").orderBy("_hour").rangeBetween(-baseline_hours, -1)
+    compared = hourly.withColumns(
+        {
+            "_hours": F.count(F.lit(1)).over(before),
+            "_level": F.avg("_latency").over(before),
+            "_spread": F.stddev_samp("_latency").over(before),
+            "_sessions_before": F.sum("sessions").over(before),
+            "_high_before": F.sum("_high").over(before),
+        }
+    )
+    far_above = (F.col("_latency") - F.col("_level")).cast("double") > deviations * F.col("_spread")
+    return compared.where((F.col("_hours") >= least_hours) & far_above).select(
+        "location",
+        "network_type",
+        F.timestamp_seconds(F.col("_hour") * 3600).alias("hour_start"),
+        "sessions",
+        decimal_round(F.col("_latency")).alias("avg_latency_ms"),
+        decimal_round(F.col("_level")).alias("baseline_latency_ms"),
+        pct_r("_high", "sessions").alias("high_congestion_pct"),
+        pct_r("_high_before", "_sessions_before").alias("baseline_high_congestion_pct"),
+    )
+
+
 def daypart_performance(sessions: DataFrame) -> DataFrame:
     """Latency, drop rate and quality index by part of day."""
     return (

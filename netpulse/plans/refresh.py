@@ -1,5 +1,5 @@
-"""The scheduled refresh: ingest three feeds, clean, gate on quality, build
-the four KPI tables and cluster them.
+"""The scheduled refresh: ingest three feeds, clean, gate on quality and write
+the four KPI tables, clustered.
 
 Layers meet only through stored tables, as in the scheduled job: silver
 reads the bronze tables it just wrote and gold reads silver.  The quality
@@ -21,7 +21,7 @@ from ..sources.storage import RunStamp, create_marker, read_table, register_tabl
 
 GOLD_LAYOUT = {
     # gold table: (partition columns, clustering columns)
-    "gold_network_kpis": (["event_date", "network_type"], ["location", "carrier"]),
+    "gold_network_kpis": (["event_date", "network_type"], ["carrier", "location"]),
     "gold_signal_quality": (["event_date", "network_type_clean"], ["locality"]),
     "gold_customer_experience": (["contract_type"], ["internet_service"]),
     "gold_churn_analysis": ([], ["contract_type", "internet_service"]),
@@ -31,13 +31,8 @@ SILVER_LAYOUT = {
     "silver_signal_metrics": (["event_date", "network_type_clean"], schemas.SILVER_SIGNAL),
     "silver_customer": ([], schemas.SILVER_CUSTOMER),
 }
-# Clustering of the silver and gold tables (partition columns excluded).
-CLUSTERING = {
-    "silver_network_performance": (["event_date", "network_type"], ["location"]),
-    "gold_network_kpis": (["event_date", "network_type"], ["location", "carrier"]),
-    "gold_signal_quality": (["event_date", "network_type_clean"], ["locality"]),
-    "gold_customer_experience": (["contract_type"], ["internet_service"]),
-}
+#: Clustered copies that ``cluster_tables`` can write besides the gold tables'.
+CLUSTERING = {**GOLD_LAYOUT, "silver_network_performance": (["event_date", "network_type"], ["location"])}
 
 
 class RefreshAlreadyRunning(RuntimeError):
@@ -80,10 +75,10 @@ def cluster_tables(spark: SparkSession, tables: dict[str, DataFrame], dest_root:
     row counts before and after with the files written."""
     rows = []
     for name, df in tables.items():
-        partition_by, cluster_by = CLUSTERING.get(name) or GOLD_LAYOUT[name]
+        partition_by, cluster_by = CLUSTERING[name]
         dest = f"{dest_root.rstrip('/')}/{name}"
         before = df.count()
-        layout.cluster(df, dest, cluster_by, partition_by)
+        layout.cluster(df, dest, cluster_by, partition_by, before)
         inv = layout.file_inventory(spark, dest).first()
         rows.append((name, before, int(inv["row_count"] or 0), int(inv["num_files"] or 0)))
     return spark.createDataFrame(
@@ -99,7 +94,9 @@ def full_refresh(spark: SparkSession, raw_folder: str, out_root: str, run_id: st
     if not create_marker(spark, paths.lock):
         raise RefreshAlreadyRunning(f"a refresh is already running on {out_root}")
     try:
-        return _refresh(spark, raw_folder, paths, RunStamp(batch_id=run_id) if run_id else RunStamp())
+        counts = _refresh(spark, raw_folder, paths, RunStamp(batch_id=run_id) if run_id else RunStamp())
+        # Counted before the lock is released; one row per table.
+        return spark.createDataFrame(counts.collect(), counts.schema)
     finally:
         remove_marker(spark, paths.lock)
 
@@ -151,15 +148,11 @@ def _refresh(spark: SparkSession, raw_folder: str, paths: RefreshPaths, run: Run
         "gold_customer_experience": kpis.customer_experience(silver["silver_customer"], run.at),
         "gold_churn_analysis": kpis.churn_cohorts(silver["silver_customer"], run.at),
     }
-    gold = {}
     for name, df in gold_frames.items():
-        partition_by, _ = GOLD_LAYOUT[name]
+        partition_by, cluster_by = GOLD_LAYOUT[name]
         path = paths.table("gold", name)
-        write_table(df, path, partition_by)
+        layout.cluster(df, path, cluster_by, partition_by)
         register_table(spark, name, path)
-        gold[name] = read_table(spark, path, df.schema)
-        written[name] = ("gold", gold[name])
+        written[name] = ("gold", read_table(spark, path, df.schema))
 
-    clustered = {n: gold[n] for n in gold if n in CLUSTERING}
-    cluster_tables(spark, clustered, f"{paths.root.rstrip('/')}/clustered")
     return layer_row_counts(written)

@@ -111,14 +111,16 @@ def write_table(
     path: str,
     partition_by: list[str] | None = None,
     mode: str = "overwrite",
+    arranged: bool = False,
 ) -> None:
     """Write a layer table, replacing rows and schema (or appending).
 
     A partitioned write first rebalances rows on the partition columns, so
     each partition folder is written by few tasks (few files) while adaptive
     execution still splits an oversized partition and merges small ones.
+    Rows that are already ``arranged`` for their files are written as they are.
     """
-    if partition_by:
+    if partition_by and not arranged:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
@@ -134,17 +136,32 @@ def register_table(spark: SparkSession, name: str, path: str, database: str = "n
     """Register (or re-point) an external Parquet table by name in the catalog.
 
     Only an external entry of the same name is replaced - dropping it removes
-    no data.  A managed table of that name is left alone and raises.
+    no data.  A managed table of that name is left alone and raises.  Columns
+    that were added to the entry with a comment (see ``add_column``) stay
+    part of it, and read NULL until files hold them.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     full = f"{database}.{name}"
+    added = []
     if spark.catalog.tableExists(full):
         if spark.catalog.getTable(full).tableType == "MANAGED":
             raise ManagedTableExists(f"{full} is a managed table; choose another name or database")
+        added = [c for c in spark.catalog.listColumns(full) if c.description]
         spark.sql(f"DROP TABLE {full}")
     spark.catalog.createTable(full, path=path, source="parquet")
-    try:
+    columns = spark.catalog.listColumns(full)
+    if any(c.isPartition for c in columns):
         spark.catalog.recoverPartitions(full)
-    except Exception:  # unpartitioned tables have nothing to recover
-        pass
+    for c in added:
+        add_column(spark, full, c.name, c.dataType, c.description)
     return full
+
+
+def add_column(spark: SparkSession, table: str, name: str, data_type: str, comment: str) -> None:
+    """Add a nullable column to a catalog table's schema; one that it has only
+    gets the comment.  Existing files are not rewritten; they read NULL for it."""
+    safe = comment.replace("\\", "\\\\").replace("'", "\\'")
+    if name in {c.name for c in spark.catalog.listColumns(table)}:
+        spark.sql(f"ALTER TABLE {table} ALTER COLUMN `{name}` COMMENT '{safe}'")
+        return
+    spark.sql(f"ALTER TABLE {table} ADD COLUMNS (`{name}` {data_type} COMMENT '{safe}')")

@@ -6,10 +6,12 @@ import os
 
 import pytest
 
+from netpulse import jobs
 from netpulse.operators.quality import QualityGateError
 from netpulse.plans import refresh
 from netpulse.sources.storage import create_marker, remove_marker
 
+from .compare import normalized
 from .conftest import data_dir
 
 
@@ -21,9 +23,14 @@ def test_refresh_writes_every_layer(spark, tmp_path):
     assert rows["bronze_5g_network"].row_count == raw
     assert rows["silver_network_performance"].row_count <= raw
     assert {r.layer for r in rows.values()} == {"bronze", "silver", "gold"}
-    assert os.path.isdir(f"{root}/clustered/gold_network_kpis")
+    assert os.path.isdir(f"{root}/gold/gold_network_kpis")
     assert spark.read.parquet(f"{root}/quality_log").count() == 31
     assert not os.path.exists(f"{root}/_refresh.lock")
+    # Reports over the output root read gold, pruned, and equal those over the feeds.
+    for report in (jobs.latency_timeline, jobs.signal_summary, jobs.churn_by_contract, jobs.customer_summary):
+        assert normalized(report(spark, root).collect()) == normalized(report(spark, data_dir("sf0.001")).collect())
+    plan = jobs.latency_timeline(spark, root)._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "session_records" not in plan
     again = {r.table_name: r.row_count for r in refresh.full_refresh(spark, data_dir("sf0.001"), root).collect()}
     assert again == {k: v.row_count for k, v in rows.items()}
 

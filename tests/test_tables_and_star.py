@@ -71,11 +71,18 @@ def test_cluster_preserves_rows(spark, tmp_path):
     assert all(r.row_count_before == r.row_count_after and r.files_after > 0 for r in report.values())
 
 
-def test_z_value_interleaves_bits(spark):
-    df = spark.createDataFrame([(1 << 31, 0), (0, 1 << 31), (1 << 31, 1 << 31), (0, 0)], "a long, b long")
-    z = [r[0] for r in df.select(layout.z_value([F.col("a"), F.col("b")])).collect()]
-    # The top bit of each column lands next to the other's, b above a.
-    assert z[3] == 0 and 0 < z[0] < z[1] < z[2]
+def test_cluster_gives_narrow_files(spark, tmp_path):
+    # Sites that share a long prefix, one of them in half of all rows.
+    site = F.when(F.col("id") % 2 == 0, "Quarry Hill Central").otherwise(F.format_string("Quarry Hill %04d", F.col("id") % 997))
+    df = spark.range(40_000).select("id", site.alias("location"), F.lit(1).alias("part")).repartition(7)
+    dest = str(tmp_path / "sites")
+    layout.cluster(df, dest, ["location"], ["part"])
+    files = spark.read.parquet(dest).groupBy("_metadata.file_path").agg(
+        F.min("location").alias("low"), F.max("location").alias("high"), F.count("*").alias("n")
+    ).orderBy("low", "high").collect()
+    assert len(files) > 2 and all(f.high <= g.low for f, g in zip(files, files[1:]))
+    # The busy site is split over files.
+    assert max(f.n for f in files) < 20_000 and sum(f.n for f in files) == 40_000
 
 
 def test_add_nps_column_keeps_rows(spark):
@@ -86,6 +93,8 @@ def test_add_nps_column_keeps_rows(spark):
     assert out.count() == jobs.Layers(spark, folder).silver_sessions().count()
     cols = [c.name for c in spark.catalog.listColumns("netpulse.silver_network_performance")]
     assert "nps_score" in cols
+    jobs.clean_sessions(spark, folder)
+    assert spark.table("netpulse.silver_network_performance").where("nps_score is null").count() == out.count()
 
 
 def test_column_stats_and_inventory(spark):
