@@ -37,10 +37,10 @@ def split_words(text: Column) -> Column:
     return F.split(lower_ascii(text), BETWEEN_WORDS)
 
 
-def count_words(words: Column) -> Column:
-    """Words of ``split_words``, without the empty ends; null text has none."""
-    empty = (F.get(words, F.lit(0)) == "").cast("long") + ((F.size(words) > 1) & (F.element_at(words, -1) == "")).cast("long")
-    return F.when(words.isNull(), F.lit(0).cast("long")).otherwise(F.size(words) - empty)
+def count_words(text: Column) -> Column:
+    """Words of a text; null has none.  The split is named once, as Spark
+    would repeat it for every mention."""
+    return F.size(F.filter(split_words(F.coalesce(text, F.lit(""))), lambda w: w != "")).cast("long")
 
 
 def test_items(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -169,8 +169,7 @@ def contamination(
     )
     near = found.join(items, "item").groupBy("doc_id").agg(F.count_distinct("item_id").alias("near_items"))
     hits = near.join(exact, "doc_id", "left").select("doc_id", _covered("spans").alias("n_hit"), "items", "near_items")
-    # Split first: counting looks at the words several times.
-    counted = docs.select("doc_id", split_words(F.col("text")).alias("words")).select("doc_id", count_words(F.col("words")).alias("n_words"))
+    counted = docs.select("doc_id", count_words(F.col("text")).alias("n_words"))
     zero = F.lit(0).cast("long")
     rows = counted.join(hits, "doc_id", "left").select(
         F.col("doc_id").alias(id_col),
