@@ -89,7 +89,8 @@ def learn_weights(pages: DataFrame, html_col: str = "html", sample_pages: int =
     """Score of a word and of each tag, from pages that mark their article.
 
     The weight is the log of how much more frequent the kind is inside than
-    outside.  Words keep a positive weight and tags a negative one.
+    outside, parts beside the content left out, as they do not score either.
+    Words keep a positive weight and tags a negative one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +98,9 @@ def learn_weights(pages: DataFrame, html_col: str = "html", sample_pages: int =
         for batch in batches:
             for page in batch.column(0):
                 for kind, text, aside, marked in tokens(page.as_py()):
-                    key = (kind[:32], marked and not aside)
+                    if aside:
+                        continue
+                    key = (kind[:32], marked)
                     counts[key] = counts.get(key, 0) + (len(text.split()) if kind == WORD else 1)
         kinds, inside = [k for k, _ in counts], [i for _, i in counts]
         yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(inside, pa.bool_()), pa.array(counts.values(), pa.int64())], ["kind", "inside", "n"])
@@ -128,7 +131,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
         if kind == WORD:
             n = len(text.split())
             score += n * (0 if aside else OUTSIDE_WORD if has_marked and not marked else weights[WORD])
-        elif not aside:
+        elif not aside and not marked:
             score += weights.get(kind, RARE_TAG)
         if score > best:
             best, best_span = score, (begin, i + 1)

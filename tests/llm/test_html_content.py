@@ -38,6 +38,18 @@ def test_odd_pages(spark):
     assert hc.extract(pages.limit(0)).count() == 0
 
 
+def test_links_and_lists_inside_an_article(spark):
+    menu = "<nav><ul>" + "<li><a href='/'>Section</a></li>" * 40 + "</ul></nav>"
+    items = "".join(f"<li><a href='/{i}'>Item {i}</a></li>" for i in range(10))
+    body = f"<p>Opening words <a href='/x'>with a link</a> in them.</p><ul>{items}</ul><p>Closing words of the text.</p>"
+    expected = ["Opening words with a link in them.", *(f"Item {i}" for i in range(10)), "Closing words of the text."]
+    plain = "<article><p>" + "Some plain words here. " * 20 + "</p></article>"
+    rows = [(i, f"<body>{menu}{plain}</body>") for i in range(30)]
+    rows += [(100, f"<body>{menu}<article>{body}</article></body>"), (101, f"<body>{menu}<div>{body}</div></body>")]
+    got = {r.page_id: r.text for r in hc.extract(spark.createDataFrame(rows, "page_id long, html string")).collect()}
+    assert got[100].split("\n") == expected and got[101].split("\n") == expected
+
+
 def test_marked_articles_are_read_whole(spark):
     pages = spark.read.parquet(f"{data_dir('sf0.01')}/pages.parquet")
     for r in hc.extract(pages).collect():
