@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Comments, elements whose content is not markup, and tags.
+#: Comments, elements whose content is not markup, and tags.  A head is not
+#: skipped as a whole, since its end tag may be left out; it has no other text.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title|head)\b.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""",
     re.S | re.I,
 )
@@ -34,6 +35,11 @@ ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer form login menu"
     " modal nav navbar navigation newsletter notice popup promo related respond share sharing sidebar signup social sponsored subscribe widget".split()
 )
+#: Words beside which the others in a class name describe the page's layout,
+#: as in ``no-sidebar`` and ``with-comments``.
+LAYOUT_NAMES = frozenset("no not with without has have hide show is layout open closed enabled disabled".split())
+#: Parts whose articles are not the page's own, by tag or name.
+FOREIGN = frozenset("nav footer aside dialog menu comment comments disqus respond navbar navigation related".split())
 BLOCKS = frozenset(
     "address article aside blockquote body br button dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header"
     " hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -50,13 +56,19 @@ RARE_TAG = -1.0
 OUTSIDE_WORD = -3.0
 
 
+def _part_names(attributes: str) -> set[str]:
+    """Words of a tag's classes, ids and roles, without those on layout."""
+    names = (set(re.split("[_-]+", c)) for groups in _NAMES.findall(attributes) for c in "".join(groups).lower().split())
+    return {w for words in names if LAYOUT_NAMES.isdisjoint(words) for w in words}
+
+
 def tokens(page: str | None) -> Iterator[tuple[str, str, bool, bool]]:
     """(kind, text, aside, marked) in page order: a piece of text has kind
     ``word``; a tag has its name and no text.  ``aside`` tells that it stands
     in a part beside the content, ``marked`` that it stands in a marked article."""
     page = page or ""
-    opened: list[tuple[str, bool, bool]] = []
-    aside = marked = False
+    opened: list[tuple[str, bool, bool, bool]] = []
+    aside = marked = foreign = False
     at = 0
     for m in _MARKUP.finditer(page):
         if m.start() > at:
@@ -69,17 +81,21 @@ def tokens(page: str | None) -> Iterator[tuple[str, str, bool, bool]]:
             if any(x[0] == name for x in opened):
                 while opened.pop()[0] != name:
                     pass
-                aside, marked = opened[-1][1:] if opened else (False, False)
+                aside, marked, foreign = opened[-1][1:] if opened else (False, False, False)
         elif name not in VOID and not m[4].endswith("/"):
-            names = {w for groups in _NAMES.findall(m[4]) for w in re.split(r"[\s_-]+", "".join(groups).lower())} if m[4] else ()
+            names = _part_names(m[4]) if m[4] else frozenset()
             beside = name in ASIDE_TAGS or (name == "header" and not marked) or not ASIDE_NAMES.isdisjoint(names)
             if name in ("body", "html", *MARKED):
                 beside = False
             if name in BLOCKS or beside:
                 if name in ("p", "li") and opened and opened[-1][0] == name:
                     opened.pop()
-                aside, marked = aside or beside, marked or name in MARKED
-                opened.append((name, aside, marked))
+                    aside, marked, foreign = opened[-1][1:] if opened else (False, False, False)
+                # An article is content, whatever its wrapper is called.
+                own = name in MARKED and not marked and not foreign
+                aside, marked = (aside and not own) or beside, marked or name in MARKED
+                foreign = foreign or (beside and not FOREIGN.isdisjoint({name, *names}))
+                opened.append((name, aside, marked, foreign))
         yield name, "", aside, marked
     if at < len(page):
         yield WORD, page[at:], aside, marked

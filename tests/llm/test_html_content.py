@@ -38,6 +38,17 @@ def test_odd_pages(spark):
     assert hc.extract(pages.limit(0)).count() == 0
 
 
+def test_wrappers_named_after_other_parts():
+    text = "All the words of the article."
+    read = lambda page: hc.main_text(page, dict(hc.DEFAULTS))
+    for name in ("layout no-sidebar", "with-comments", "sidebar"):
+        assert read(f'<body><div class="{name}"><main><p>{text}</p></main></div></body>') == text
+    assert read(f'<div class="page no-sidebar"><p>{text}</p></div>') == text
+    assert read(f'<p>{text}</p><section id="comments"><article><p>A reply that is much longer than the text itself.</p></article></section>') == text
+    assert read(f"<html><head><title>T</title><meta charset=utf-8><body><p>{text}</p></body>") == text
+    assert read(f"<head><title>T</title><style>p {{}}</style><p>{text}</p>") == text
+
+
 def test_links_and_lists_inside_an_article(spark):
     menu = "<nav><ul>" + "<li><a href='/'>Section</a></li>" * 40 + "</ul></nav>"
     items = "".join(f"<li><a href='/{i}'>Item {i}</a></li>" for i in range(10))
