@@ -3,7 +3,8 @@
 Patterns find protected entities: e-mail addresses, IP addresses, card and
 phone numbers.  Corpus co-occurrence then tells how much a term near an entity
 reveals it: pointwise mutual information relative to the entity's own
-information content, 1 when the term only ever stands with that entity.  Terms
+information content, near 1 when the term only ever stands with that entity.
+The estimate is smoothed, so that a few occurrences count for less.  Terms
 above the disclosure threshold are removed, entities are generalised to their
 kind.
 """
@@ -32,9 +33,9 @@ TERM = "term"
 NEAR_WORDS = 5
 #: Share of an entity's information that a term may disclose.
 DISCLOSURE = 0.9
-#: Different contexts in which a term must stand near the entity; copies of a
-#: passage are one context and prove nothing about its words.
-LEAST_CONTEXTS = 3
+#: Occurrences away from the entity that every term is taken to have besides
+#: those seen.
+UNSEEN = 1
 SPANS = "array<struct<kind:int,begin:int,end:int>>"
 
 
@@ -57,6 +58,17 @@ def entity_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda s: (s[1], s[0]))
 
 
+def _blanked(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """The text with spaces for its entities, which are protected anyway."""
+    out, at = [], 0
+    for _, a, b in spans:
+        if b > at:
+            a = max(a, at)
+            out += [text[at:a], " " * (b - a)]
+            at = b
+    return "".join(out) + text[at:]
+
+
 def _find(docs: DataFrame) -> DataFrame:
     """(id, spans, near): entities of every document, and for each the words
     around it with a hash of the context."""
@@ -69,10 +81,10 @@ def _find(docs: DataFrame) -> DataFrame:
                 text = value.as_py() or ""
                 found = entity_spans(text)
                 spans.append([dict(zip(("kind", "begin", "end"), s)) for s in found])
-                around = []
+                around, others = [], _blanked(text, found)
                 for _, a, b in found:
-                    before = re.findall(WORD, text[max(0, a - 40 * NEAR_WORDS) : a])[-NEAR_WORDS:]
-                    after = re.findall(WORD, text[b : b + 40 * NEAR_WORDS])[:NEAR_WORDS]
+                    before = re.findall(WORD, others[max(0, a - 40 * NEAR_WORDS) : a])[-NEAR_WORDS:]
+                    after = re.findall(WORD, others[b : b + 40 * NEAR_WORDS])[:NEAR_WORDS]
                     around.append({"entity": text[a:b].lower(), "words": before + after})
                 near.append(around)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, schema.field(1).type), pa.array(near, schema.field(2).type)], schema=schema)
@@ -80,25 +92,31 @@ def _find(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"id long, spans {SPANS}, near array<struct<entity:string,words:array<string>>>")
 
 
-def revealing_terms(near: DataFrame, words: DataFrame, disclosure: float = DISCLOSURE, least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
+def revealing_terms(near: DataFrame, words: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """(term): terms that disclose an entity.
 
     ``near`` has a row (entity, words) per entity occurrence and ``words`` a
-    row (term) per word of the corpus.  With counts in words, PMI is
-    ``log(n_both * n / (n_term * n_entity))`` and an entity's information
-    content ``-log(n_entity / n)``.
+    row (term) per word of the corpus.  Copies of a context count once.  With
+    counts in words, the entity's share of a term is
+    ``(n_both + UNSEEN * n_entity / n) / (n_term + UNSEEN)``, PMI the log of that
+    over ``n_entity / n``, and the entity's information content
+    ``-log(n_entity / n)``.
     """
-    entities = near.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = near.select("entity", F.xxhash64("words").alias("context"), F.explode(F.array_distinct("words")).alias("term"))
-    both = pairs.groupBy("entity", "term", "context").agg(F.count("*").alias("n")).groupBy("entity", "term").agg(
-        F.sum("n").alias("n_both"), F.count("*").alias("contexts")
+    contexts = near.groupBy("entity", F.xxhash64("words").alias("context")).agg(F.count("*").alias("copies"), F.first("words").alias("words"))
+    contexts = stored(contexts, "entity-contexts")
+    if contexts.isEmpty():
+        return words.select("term").limit(0)
+    entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    both = contexts.select("entity", "copies", F.explode(F.array_distinct("words")).alias("term")).groupBy("entity", "term").agg(
+        F.count("*").alias("n_both"), F.sum(F.col("copies") - 1).alias("repeated")
     )
-    both = stored(both.where(F.col("contexts") >= least_contexts).join(entities, "entity"), "co-occurrence")
-    counted = words.join(both.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    total = words.agg(F.count("*").alias("n")).first().n if not both.isEmpty() else 1
-    pmi = F.log(F.col("n_both") * float(total) / (F.col("n_term") * F.col("n_entity")))
-    share = pmi / F.log(F.lit(float(total)) / F.col("n_entity"))
-    return both.join(counted, "term").where(share >= disclosure).select("term").distinct()
+    # Counted before the join, so that a common word is one row of it.
+    counted = words.groupBy("term").agg(F.count("*").alias("n_all"))
+    total = float(words.count())
+    rate = F.col("n_entity") / total
+    n_term = F.greatest(F.col("n_all") - F.col("repeated"), F.col("n_both"))
+    share = 1 + F.log((F.col("n_both") + UNSEEN * rate) / (n_term + UNSEEN)) / -F.log(rate)
+    return both.join(entities, "entity").join(counted, "term").where(share >= disclosure).select("term").distinct()
 
 
 def sensitive_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", disclosure: float = DISCLOSURE) -> DataFrame:

@@ -28,6 +28,16 @@ def test_terms_that_only_stand_with_an_entity_are_removed(spark):
     assert clean[10] == dict(rows)[10] and clean[50] is None
 
 
+def test_a_name_seen_once_or_twice_beside_an_address_is_found(spark):
+    common = "please write to our office about this at any time or call on a day of the week"
+    rows = [(i, common) for i in range(200)]
+    rows += [(300, "please write to Quillhaven at q@x.example about this"), (301, "call Bramwick at b@x.example or r@x.example on a day")]
+    rows += [(302, "the office of Bramwick at b@x.example any time")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.id: [dict(rows)[r.id][a:b] for _, a, b in r.terms] for r in privacy.sensitive_spans(docs).collect()}
+    assert {i: terms for i, terms in found.items() if terms} == {300: ["Quillhaven"], 301: ["Bramwick"], 302: ["Bramwick"]}
+
+
 def test_copies_of_a_passage_reveal_nothing(spark):
     docs = spark.createDataFrame([(i, "unique words by a@b.example stand here") for i in range(9)], "doc_id long, text string")
     assert all(not r.terms for r in privacy.sensitive_spans(docs).collect())
