@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.storage import new_run_dir
-from . import decontamination, html_content, line_dedup, mixing, passages, privacy, quality, rules, simhash, token_codes
+from . import decontamination, html_content, line_dedup, middle_cuts, mixing, passages, periodic_runs, privacy, quality, rules, simhash, token_codes, token_counts
 
 BPE_FILE = "byte_bpe_50k.json"
 #: Id that ends each document in the token files.
 END_ID = 2
+#: Tokens that a training row holds.
+CONTEXT_TOKENS = 1024
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,11 +58,14 @@ def encoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Place, length and checksum of every document in new token files.
     ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR."""
     path = new_run_dir(docs.sparkSession, "tokens")
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BPE_FILE)
-    token_codes.write_tokens(docs, path, tokenizer, END_ID)
+    token_codes.write_tokens(docs, path, _tokenizer(tokenizer_dir), END_ID)
     return token_codes.read_tokens(docs.sparkSession, path)
 
 
+def _tokenizer(folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], BPE_FILE)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(table(spark, folder, "documents"))
@@ -99,3 +104,39 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     that have them first."""
     found = line_dedup.without_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines", "first_docs")
+
+
+def periodic_runs_of(docs: DataFrame) -> DataFrame:
+    """Per document its number of periodic runs, the one with the most rounds,
+    and digests of all runs and of the text with one round of each."""
+    found = periodic_runs.with_runs(docs.select("doc_id", "text"))
+    runs = F.col("periodic.runs")
+    # Most rounds first; ties by place, then period.
+    ranked = F.transform(runs, lambda r: F.struct((r["length"] / r["period"]).alias("rounds"), -r["start"], -r["period"], r.alias("run")))
+    written = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    top = F.array_max(ranked)["run"]
+    start, length, period = (top[c] for c in ("start", "length", "period"))
+    return found.select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(written, ""), 256).alias("runs_sha256"), F.sha2("periodic.collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a training row."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    counted = token_counts.with_token_counts(docs, _tokenizer(tokenizer_dir))
+    n_bytes = F.coalesce(F.octet_length("text").cast("long"), F.lit(0))
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def middle_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with digests
+    of the training text and of the text rebuilt from it."""
+    rows = middle_cuts.with_middle_last(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "cut.*")
+    text = middle_cuts.restored(F.col("output"), F.col("form"))
+    return rows.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"),
+    )
