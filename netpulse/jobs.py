@@ -17,7 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import cleaning, kpis, layout, quality, star, versions
+from .operators import cleaning, increments, kpis, layout, quality, star, versions
 from .plans import dashboards, insights, refresh
 from .sources import feeds, schemas
 from .sources.storage import (
@@ -448,6 +448,17 @@ def full_refresh(spark: SparkSession, folder: str, out_root: str | None = None,
     return refresh.full_refresh(spark, folder, out_root or new_run_dir(spark, "refresh"), run_id)
 
 
+def incremental_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bring the stored clean session and hourly KPI tables up to date, one
+    landing date after the other; what each changed per event date.  With the
+    ``root`` of earlier runs only new rows change anything."""
+    layers = Layers(spark, folder)
+    tables = increments.session_tables(spark, root or new_run_dir(spark, "incremental"))
+    raw, landed = layers.raw(feeds.SESSION_FEED), new_run_dir(spark, "landed_sessions")
+    increments.split_by_landing(raw, landed)
+    return increments.refresh_days(tables, landed, increments.landing_dates(raw), layers.run)
+
+
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the ten bronze, silver and gold tables of a refresh.
 

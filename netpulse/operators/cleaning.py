@@ -91,10 +91,18 @@ def clean_sessions(bronze: DataFrame, silver_at: dt.datetime) -> DataFrame:
     keeps one row per (time, location, device) and derives date parts,
     throughput, the network quality index and the performance tier.
     """
-    bronze_cols = bronze.columns
-    parsed = _session_parsed(bronze).filter(_session_kept(bronze))
-    deduped = first_per_key(parsed, SESSION_KEY, order=bronze_cols)
-    out = deduped.withColumnsRenamed(SESSION_RENAMES).select(
+    return session_columns(first_per_key(usable_sessions(bronze), SESSION_KEY, order=bronze.columns), silver_at)
+
+
+def usable_sessions(bronze: DataFrame) -> DataFrame:
+    """Bronze session rows that pass the filters, with their parsed time."""
+    return _session_parsed(bronze).filter(_session_kept(bronze))
+
+
+def session_columns(rows: DataFrame, silver_at: dt.datetime, also: list[str] | None = None) -> DataFrame:
+    """Silver columns of bronze session rows that stand once per key, with
+    further columns of theirs behind them."""
+    return rows.withColumnsRenamed(SESSION_RENAMES).select(
         "event_timestamp",
         "location",
         "signal_strength_dbm",
@@ -124,8 +132,8 @@ def clean_sessions(bronze: DataFrame, silver_at: dt.datetime) -> DataFrame:
         "_ingestion_timestamp",
         "_batch_id",
         F.lit(silver_at).cast("timestamp").alias("_silver_timestamp"),
+        *(also or []),
     )
-    return out
 
 
 # ------------------------------------------------------------------ signal

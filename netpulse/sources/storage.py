@@ -87,6 +87,37 @@ def remove_marker(spark: SparkSession, path: str) -> None:
     fs.delete(p, False)
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder."""
+    fs, p = _fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small text file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file that appears whole; False if the path exists."""
+    fs, p = _fs(spark, path)
+    draft = p.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if not fs.exists(p) and fs.rename(draft, p):
+        return True
+    fs.delete(draft, False)
+    return False
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet layer table; with a schema, partition columns keep their
     declared types and the columns come back in schema order."""
