@@ -32,6 +32,7 @@ from .sources.storage import (
     stored,
     write_table,
 )
+from .streaming import live
 from .streaming import sessions as streams
 
 log = logging.getLogger("netpulse")
@@ -776,6 +777,19 @@ def stream_hourly_kpis(spark: SparkSession, folder: str, root: str | None = None
     return streams.read_hourly_kpis(spark, f"{root}/gold")
 
 
+def live_stream_layers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the three stream hops together on their triggers until the landed
+    events are stored, stop them, let every hop catch up from its checkpoint
+    and count the three tables per event date."""
+    layers = live.LiveLayers(spark, _event_stream(spark, folder), root or new_run_dir(spark, "live"))
+    layers.start()
+    layers.queries[0].processAllAvailable()
+    layers.request_stop()
+    layers.run_until_stopped()
+    layers.catch_up()
+    return layers.rows_per_date()
+
+
 # ------------------------------------------------------------ more reports
 
 def region_kpis(spark, folder):

@@ -75,6 +75,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def create_marker(spark: SparkSession, path: str) -> bool:
     """Atomically create an empty marker file; False if it already exists."""
     fs, p = _fs(spark, path)

@@ -4,16 +4,18 @@ cleaning and hourly event-time KPIs.
 Every hop reads a stream and appends to a Parquet table with its own
 checkpoint, so a stop and restart resumes from the last committed
 micro-batch: the file sink commits each batch once, and the checkpoint
-records which input was read.  The hourly KPIs keep the events seen so far in
-a table beside the windows: redeliveries can come days later with another
-event time, which no watermark would cover.  Each window is emitted once, when
-the newest event is two hours past its end.
+records which input was read.
+
+The hourly KPIs keep each event's first delivery in Spark's state store, since
+redeliveries can come days later with another event time, which no watermark
+would cover.  What a micro-batch changes there is added to a table of events by
+hour, from which a window is computed when no later arrival can count in it.
+The cost of a micro-batch so follows its own events and the windows that it
+closes, however long the stream has run.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,12 +24,16 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from ..functions import features as fx
 from ..numeric import count_true, mean_r, pct_r
 from ..sources.schemas import SESSION_EVENTS
-from ..sources.storage import exists, stored
+from ..sources.part_tables import PartTables
+from ..sources.storage import exists, file_names, write_table
 
 BRONZE_TRIGGER = "10 seconds"
 SILVER_TRIGGER = "30 seconds"
-MAX_LATENESS = "2 hours"
 MAX_LATENESS_MICROS = 2 * 3600 * 1_000_000
+HOUR_SECONDS = 3600
+#: State that grows with the number of events belongs on disk.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SILVER_EVENTS = StructType(
     list(SESSION_EVENTS.fields)
@@ -104,20 +110,34 @@ def stream_silver(
     return _start(clean_events(bronze), path, checkpoint, trigger, available_now)
 
 
+def in_time() -> Column:
+    """Whether a delivery arrived at most two hours after its event."""
+    return F.unix_micros("arrived_at") - F.unix_micros("event_timestamp") <= MAX_LATENESS_MICROS
+
+
+def hour_of(time: Column | str) -> Column:
+    """Hours since 1970, the number of an hourly window."""
+    return F.floor(F.unix_seconds(time) / HOUR_SECONDS).cast("long")
+
+
 def first_deliveries(silver: DataFrame) -> DataFrame:
-    """Each event once, as it was delivered first."""
+    """Each event once, as it was delivered first (ties by all columns), with
+    the ``hours`` in which a delivery of it was in time.
+
+    Over a stream this is a running aggregate: every micro-batch gives the
+    events that it delivered, as they stand then.
+    """
     rest = [c for c in silver.columns if c != "event_id"]
     first = F.min(F.struct("arrived_at", *[c for c in rest if c != "arrived_at"])).alias("first")
-    return silver.groupBy("event_id").agg(first).select("event_id", *[F.col(f"first.{c}").alias(c) for c in rest])
+    hours = F.collect_set(F.when(in_time(), hour_of("event_timestamp"))).alias("hours")
+    return silver.groupBy("event_id").agg(first, hours).select("event_id", *[F.col(f"first.{c}").alias(c) for c in rest], "hours")
 
 
 def hourly_kpis(events: DataFrame) -> DataFrame:
     """Hourly KPIs per (hour window, location, network type) of events that
     stand once each.  An event counts only when its first delivery arrived at
     most two hours after it happened."""
-    lateness = F.unix_micros("arrived_at") - F.unix_micros("event_timestamp")
-    unique = events.filter(lateness <= MAX_LATENESS_MICROS)
-    agg = unique.groupBy(F.window("event_timestamp", "1 hour"), "location", "network_type").agg(
+    agg = events.filter(in_time()).groupBy(F.window("event_timestamp", "1 hour"), "location", "network_type").agg(
         F.count(F.lit(1)).alias("sessions"),
         mean_r("latency_ms").alias("avg_latency_ms"),
         mean_r("download_mbps").alias("avg_download_mbps"),
@@ -136,44 +156,51 @@ def hourly_kpis(events: DataFrame) -> DataFrame:
     )
 
 
-def _emit(spark: SparkSession, path: str, folder: str, closed_before: Column | None) -> None:
-    """Write the finished windows that no other folder of the table holds.
+def _tables(spark: SparkSession, path: str) -> PartTables:
+    return PartTables(spark, path, {"windows": StructType([*HOURLY_KPIS.fields, StructField("hour", LongType())])}, "hour")
+
+
+def _hours_with_events(spark: SparkSession, path: str) -> set[str]:
+    if not exists(spark, f"{path}/events"):
+        return set()
+    return {n.partition("=")[2] for n in file_names(spark, f"{path}/events") if n.startswith("hour=")}
 
-    ``closed_before`` is the end of the last finished window; None finishes
-    all.  A folder is replaced when its batch is replayed.
-    """
-    windows = hourly_kpis(spark.read.parquet(f"{path}/events"))
-    if closed_before is not None:
-        windows = windows.where(F.col("window_end") <= closed_before)
-    if exists(spark, f"{path}/windows"):
-        others = spark.read.parquet(f"{path}/windows").where(F.col("part") != folder)
-        keys = ("window_start", "location", "network_type")
-        done = others.select(*[F.col(k).alias(f"_{k}") for k in keys])
-        same = F.lit(True)
-        for k in keys:
-            same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
-        windows = windows.join(done, same, "left_anti")
-    # Materialised first: the folder written may be one that was listed.
-    windows = stored(windows, "hourly-windows")
-    windows.write.mode("overwrite").parquet(f"{path}/windows/part={folder}")
+
+def _emit(spark: SparkSession, path: str, hours: set[str]) -> None:
+    """Compute the windows of some hours from the stored events."""
+    if not hours:
+        return
+    rows = spark.read.option("basePath", f"{path}/events").parquet(*[f"{path}/events/hour={h}" for h in sorted(hours)])
+    # The latest state of an event has its first delivery; it may lie in another hour.
+    events = first_deliveries(rows.drop("hour")).drop("hours")
+    windows = hourly_kpis(events).withColumn("hour", hour_of("window_start"))
+    _tables(spark, path).replace({"windows": windows}, [int(h) for h in sorted(hours)])
 
 
 def _batch_writer(path: str):
-    """Keep each micro-batch's new events, then emit the windows that the
-    2-hour watermark has passed.  Both go to folders of the batch, which a
-    replay replaces, so every event counts and every window lands once."""
+    """Store the events that a micro-batch changed, then compute the windows
+    that it closes and those already emitted that it corrects.
+
+    An event is stored again for every hour in which it ever counted, so a
+    window learns when its event moved elsewhere.  A replayed batch adds the
+    same rows, which count once.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = first_deliveries(batch)
-        if exists(spark, f"{path}/events"):
-            seen = spark.read.parquet(f"{path}/events").where(F.col("batch_id") != batch_id).select("event_id")
-            new = new.join(seen, "event_id", "left_anti")
-        new = stored(new, "new-events")
-        new.write.mode("overwrite").parquet(f"{path}/events/batch_id={batch_id}")
-        newest = spark.read.parquet(f"{path}/events").agg(F.max("event_timestamp").alias("t")).first()["t"]
-        if newest is not None:
-            _emit(spark, path, f"b{batch_id}", F.lit(newest) - F.expr(f"interval {MAX_LATENESS}"))
+        changed = batch.persist()
+        try:
+            newest = changed.agg(F.max("arrived_at").alias("t"), F.array_distinct(F.flatten(F.collect_set("hours"))).alias("hours")).first()
+            if newest["t"] is None:
+                return
+            write_table(changed.withColumn("hour", F.explode("hours")).drop("hours"), f"{path}/events", ["hour"], mode="append")
+        finally:
+            changed.unpersist()
+        emitted = _tables(spark, path).parts("windows")
+        # An hour is over for good once arrivals are two hours past its end.
+        closed = (newest["t"].timestamp() - MAX_LATENESS_MICROS / 1e6) // HOUR_SECONDS
+        due = {h for h in _hours_with_events(spark, path) - emitted if int(h) < closed}
+        _emit(spark, path, due | ({str(h) for h in newest["hours"]} & emitted))
 
     return write
 
@@ -181,18 +208,25 @@ def _batch_writer(path: str):
 def stream_hourly_kpis(
     silver: DataFrame, path: str, checkpoint: str, trigger: str = SILVER_TRIGGER, available_now: bool = False
 ) -> StreamingQuery:
-    """Append finished hourly windows to the gold stream table."""
-    writer = silver.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(path))
+    """Keep the hourly windows of the gold stream table."""
+    events = first_deliveries(silver)
+    writer = events.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
+    conf = silver.sparkSession.conf
+    before = conf.get(STATE_STORE_CONF, None)
+    conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        return writer.start()  # keeps the settings of its start
+    finally:
+        conf.set(STATE_STORE_CONF, before) if before else conf.unset(STATE_STORE_CONF)
 
 
 def read_hourly_kpis(spark: SparkSession, path: str) -> DataFrame:
-    """The gold stream table's rows (all batch folders)."""
-    return spark.read.parquet(f"{path}/windows").select(*HOURLY_KPIS.fieldNames())
+    """The gold stream table's rows."""
+    return _tables(spark, path).read("windows").select(*HOURLY_KPIS.fieldNames())
 
 
-def close_windows(spark: SparkSession, gold_path: str) -> None:
-    """At the end of a finished input, emit the windows that the watermark
-    still holds open.  Later events of an emitted window count as too late."""
-    _emit(spark, gold_path, f"end-{uuid.uuid4().hex[:8]}", None)
+def close_windows(spark: SparkSession, path: str) -> None:
+    """At the end of a bounded run over all input, emit the windows still open.
+    Events of a later run that fall in them bring them up to date."""
+    _emit(spark, path, _hours_with_events(spark, path) - _tables(spark, path).parts("windows"))

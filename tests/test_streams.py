@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from netpulse import jobs
 from netpulse.sources.schemas import SESSION_EVENTS
 from netpulse.streaming import sessions as st
+from netpulse.streaming.live import LiveLayers
 
 from .compare import normalized
 from .conftest import data_dir
@@ -99,6 +100,64 @@ def test_hourly_windows_across_restarts(spark, tmp_path):
     assert _counted(jobs.stream_hourly_kpis(spark, str(landing.parent), root)) == gold
 
 
+def _land(parts, landing, i):
+    for name in os.listdir(parts[i]):
+        if name.endswith(".parquet"):
+            shutil.copy(os.path.join(parts[i], name), landing / f"part-{i:03d}.parquet")
+
+
+def test_any_split_into_runs_gives_the_same_windows(spark, tmp_path):
+    """Files that cut through hours and land in a wrong order, one per run."""
+    events, parts = _landing_in_chunks(spark, str(tmp_path / "staging"), 5)
+    landing = tmp_path / "landing" / "session_events.parquet"
+    os.makedirs(landing)
+    for i in (1, 0, 3, 2, 4):
+        _land(parts, landing, i)
+        gold = _counted(jobs.stream_hourly_kpis(spark, str(landing.parent), str(tmp_path / "stream")))
+    assert gold == _expected_sessions(events.collect())
+
+
+def test_windows_wait_for_their_last_arrival(spark, tmp_path):
+    events, parts = _landing_in_chunks(spark, str(tmp_path / "staging"), 2)
+    landing = tmp_path / "landing"
+    os.makedirs(landing)
+    _land(parts, landing, 0)
+    silver = st.clean_events(st.read_stream_table(spark, str(landing)))
+    path = str(tmp_path / "gold")
+    st.stream_hourly_kpis(silver, path, str(tmp_path / "ck"), available_now=True).awaitTermination()
+    arrived = spark.read.parquet(parts[0]).agg(F.max("arrived_at")).first()[0]
+    ends = [r.window_end for r in st.read_hourly_kpis(spark, path).select("window_end").collect()]
+    assert ends and max(ends) <= arrived - dt.timedelta(hours=2)
+
+
+def test_live_layers_stop_and_resume(spark, tmp_path):
+    events, parts = _landing_in_chunks(spark, str(tmp_path / "staging"), 3)
+    landing = tmp_path / "landing"
+    os.makedirs(landing)
+    live = LiveLayers(spark, st.read_stream_table(spark, str(landing)), str(tmp_path / "live"))
+    _land(parts, landing, 0)
+    live.start()
+    _land(parts, landing, 1)  # lands while the hops run
+    live.queries[0].processAllAvailable()
+    live.request_stop()
+    live.run_until_stopped()
+    assert not live.queries
+    live.start()  # stopped again at once, whatever it is doing
+    live.stop()
+    _land(parts, landing, 2)
+    live.catch_up()
+    first = sorted(live.rows_per_date().collect())
+    rows = events.collect()
+    assert {r.event_date: r.bronze_rows for r in first} == Counter(e.event_timestamp.date() for e in rows)
+    sessions = Counter()
+    for (start, *_), n in _expected_sessions(rows).items():
+        sessions[start.date()] += n
+    assert {r.event_date: r.hourly_sessions for r in first if r.hourly_sessions} == sessions
+    assert all(r.hourly_sessions <= r.silver_rows <= r.bronze_rows for r in first)
+    live.catch_up()
+    assert sorted(live.rows_per_date().collect()) == first
+
+
 def test_redelivered_events_count_once_by_first_arrival(spark, tmp_path):
     gold = _counted(jobs.stream_hourly_kpis(spark, data_dir("odd"), str(tmp_path / "stream")))
     events = spark.read.schema(SESSION_EVENTS).parquet(f"{data_dir('odd')}/session_events.parquet").collect()
