@@ -25,7 +25,7 @@ from ..functions import features as fx
 from ..numeric import count_true, mean_r, pct_r
 from ..sources.schemas import SESSION_EVENTS
 from ..sources.part_tables import PartTables
-from ..sources.storage import exists, file_names, write_table
+from ..sources.storage import write_table
 
 BRONZE_TRIGGER = "10 seconds"
 SILVER_TRIGGER = "30 seconds"
@@ -157,24 +157,24 @@ def hourly_kpis(events: DataFrame) -> DataFrame:
 
 
 def _tables(spark: SparkSession, path: str) -> PartTables:
-    return PartTables(spark, path, {"windows": StructType([*HOURLY_KPIS.fields, StructField("hour", LongType())])}, "hour")
+    parts = [StructField("hour", LongType()), StructField("day", LongType())]
+    return PartTables(spark, path, {"windows": StructType([*HOURLY_KPIS.fields, *parts])}, "day")
 
 
-def _hours_with_events(spark: SparkSession, path: str) -> set[str]:
-    if not exists(spark, f"{path}/events"):
-        return set()
-    return {n.partition("=")[2] for n in file_names(spark, f"{path}/events") if n.startswith("hour=")}
-
-
-def _emit(spark: SparkSession, path: str, hours: set[str]) -> None:
-    """Compute the windows of some hours from the stored events."""
+def _emit(tables: PartTables, hours: set[int], notes: dict) -> None:
+    """Compute the windows of some hours from the stored events, and note which
+    hours are still open."""
     if not hours:
-        return
-    rows = spark.read.option("basePath", f"{path}/events").parquet(*[f"{path}/events/hour={h}" for h in sorted(hours)])
+        return tables.replace({}, [], notes) if notes != tables.notes() else None
+    days = sorted({h // 24 for h in hours})
+    folder, due = f"{tables.root}/events", F.col("hour").isin(sorted(hours))
+    rows = tables.spark.read.option("basePath", folder).parquet(*[f"{folder}/day={d}" for d in days]).where(due)
     # The latest state of an event has its first delivery; it may lie in another hour.
-    events = first_deliveries(rows.drop("hour")).drop("hours")
-    windows = hourly_kpis(events).withColumn("hour", hour_of("window_start"))
-    _tables(spark, path).replace({"windows": windows}, [int(h) for h in sorted(hours)])
+    hour = hour_of("event_timestamp")
+    events = first_deliveries(rows.drop("hour", "day")).drop("hours").where(hour.isin(sorted(hours)))
+    hour = hour_of("window_start")
+    windows = hourly_kpis(events).withColumns({"hour": hour, "day": F.floor(hour / 24).cast("long")})
+    tables.replace({"windows": tables.read("windows", days).where(~due).unionByName(windows)}, days, notes)
 
 
 def _batch_writer(path: str):
@@ -187,20 +187,23 @@ def _batch_writer(path: str):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         changed = batch.persist()
         try:
-            newest = changed.agg(F.max("arrived_at").alias("t"), F.array_distinct(F.flatten(F.collect_set("hours"))).alias("hours")).first()
-            if newest["t"] is None:
+            seen = changed.agg(F.max("arrived_at").alias("newest"), F.array_distinct(F.flatten(F.collect_set("hours"))).alias("hours")).first()
+            if seen["newest"] is None:
                 return
-            write_table(changed.withColumn("hour", F.explode("hours")).drop("hours"), f"{path}/events", ["hour"], mode="append")
+            by_hour = changed.withColumn("hour", F.explode("hours")).drop("hours")
+            write_table(by_hour.withColumn("day", F.floor(F.col("hour") / 24)), f"{path}/events", ["day"], mode="append")
         finally:
             changed.unpersist()
-        emitted = _tables(spark, path).parts("windows")
+        tables = _tables(batch.sparkSession, path)
+        notes = tables.notes()
         # An hour is over for good once arrivals are two hours past its end.
-        closed = (newest["t"].timestamp() - MAX_LATENESS_MICROS / 1e6) // HOUR_SECONDS
-        due = {h for h in _hours_with_events(spark, path) - emitted if int(h) < closed}
-        _emit(spark, path, due | ({str(h) for h in newest["hours"]} & emitted))
+        over = int((seen["newest"].timestamp() - MAX_LATENESS_MICROS / 1e6) // HOUR_SECONDS)
+        over, early = max(over, notes.get("over", 0)), set(notes.get("early", []))
+        waiting = set(seen["hours"]) | set(notes.get("open", []))
+        due = {h for h in waiting if h < over or h in early}
+        _emit(tables, due, {"over": over, "open": sorted(waiting - due), "early": sorted(h for h in early if h >= over)})
 
     return write
 
@@ -229,4 +232,7 @@ def read_hourly_kpis(spark: SparkSession, path: str) -> DataFrame:
 def close_windows(spark: SparkSession, path: str) -> None:
     """At the end of a bounded run over all input, emit the windows still open.
     Events of a later run that fall in them bring them up to date."""
-    _emit(spark, path, _hours_with_events(spark, path) - _tables(spark, path).parts("windows"))
+    tables = _tables(spark, path)
+    notes = tables.notes()
+    if waiting := notes.get("open"):
+        _emit(tables, set(waiting), notes | {"open": [], "early": sorted({*notes["early"], *waiting})})
