@@ -140,14 +140,24 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tup
     return np.where(annotated == SILENT, posterior, annotated == FAULT), given
 
 
-def _fit(sample: DataFrame, label: str) -> tuple[np.ndarray, float] | None:
-    """Weights and intercept of the scorer for one fault; None if the sample
-    has only one class."""
-    rows = sample.select("features", (F.col(label) > 0.5).cast("double").alias("label")).persist()
-    if rows.select("label").distinct().count() < 2:
-        return None
-    model = LogisticRegression(maxIter=25, regParam=0.0002, elasticNetParam=1.0, standardization=False).fit(rows.coalesce(FIT_TASKS))
-    return model.coefficients.toArray().astype(np.float32), float(model.intercept)
+def _fit(sample: DataFrame, label: str, columns: np.ndarray) -> tuple[np.ndarray, float] | None:
+    """Weight of every hashed feature and intercept of the scorer for one fault;
+    None if the sample has only one class.
+
+    Only the features that the sample has (``columns``) take part in the fit,
+    which keeps what the driver holds and receives small.
+    """
+    as_vector = F.udf(lambda found: Vectors.sparse(len(columns), np.searchsorted(columns, found), np.ones(len(found))), VectorUDT())
+    rows = sample.select(as_vector("features").alias("features"), (F.col(label) > 0.5).cast("double").alias("label")).persist()
+    try:
+        if rows.select("label").distinct().count() < 2:
+            return None
+        model = LogisticRegression(maxIter=25, regParam=0.0002, elasticNetParam=1.0, standardization=False).fit(rows.coalesce(FIT_TASKS))
+        weights = np.zeros(1 << HASH_BITS, np.float32)
+        weights[columns] = model.coefficients.toArray()
+        return weights, float(model.intercept)
+    finally:
+        rows.unpersist()
 
 
 def score(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -191,10 +201,13 @@ def score(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_i
         known = docs.sparkSession.createDataFrame(table, f"{fault} string, p_{fault} double")
         chosen = chosen.join(F.broadcast(known), fault)
 
-    vector = F.udf(_vector, VectorUDT())
-    picked = F.broadcast(chosen.select("id", *[f"p_{f}" for f in FAULTS]))  # at most sample_rows rows
-    sample = stored(rows.join(picked, "id").select(vector("text").alias("features"), *[f"p_{f}" for f in FAULTS]), "sample")
-    models = [_fit(sample, f"p_{f}") for f in FAULTS]
+    # At most sample_rows rows; an id that repeats is picked once.
+    picked = F.broadcast(chosen.groupBy("id").agg(*[F.max(f"p_{f}").alias(f"p_{f}") for f in FAULTS]))
+    features = F.udf(_features, "array<int>", useArrow=True)
+    sample = stored(rows.join(picked, "id").select(features("text").alias("features"), *[f"p_{f}" for f in FAULTS]), "sample")
+    # No more than there are hash values.
+    columns = np.array(sorted(r[0] for r in sample.select(F.explode("features")).distinct().collect()), np.int64)
+    models = [_fit(sample, f"p_{f}", columns) for f in FAULTS]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,11 +228,10 @@ def score(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_i
     return scored.select(F.col("id").alias(id_col), *FAULTS, kept.alias("kept"))
 
 
-def _vector(text: str | None):
-    """The scorer's features of one text."""
+def _features(text: str | None) -> list[int]:
+    """The scorer's features of one text, in order."""
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-    features = np.unique(measure(data, np.array([0, len(data)]))[2][1])
-    return Vectors.sparse(1 << HASH_BITS, features.tolist(), [1.0] * len(features))
+    return np.unique(measure(data, np.array([0, len(data)]))[2][1]).tolist()
 
 
 def without_faults(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -53,16 +53,16 @@ class PieceEncoder:
     The tokenizer never merges across a single space or line end that has
     other characters on both sides, so a text's ids are those of the pieces
     between them, and each distinct word is encoded once.  A text with any
-    other white space is encoded as a whole.  Strings of special tokens in a
-    text are ordinary text.
+    other white space is encoded as a whole, and so is one that holds the string
+    of an added token, which the tokenizer takes for that token.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         #: Ids of pieces after a space (or from a line end), and of pre-tokens without one.
         self.known: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
@@ -93,10 +93,15 @@ class PieceEncoder:
         ids = b"".join([self._word(w) for w in _PRETOKEN.findall(start + word)])
         return ids if start else self._word("\n") + ids
 
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
     def encode(self, text: str | None) -> np.ndarray:
         """The text's ids as unsigned 32-bit integers."""
         if not text:
             return np.empty(0, "<u4")
+        if any(a in text for a in self.added):
+            return self._whole(text)
         # The line end put before the text makes its first piece like others.
         pieces = ("\n" + text).replace("\n", " \n").split(" ")[1:]
         known, room = self.known, len(self.known) < CACHE_PIECES
@@ -107,8 +112,7 @@ class PieceEncoder:
                     piece = pieces[i]
                     ids = known.get(piece) or self._piece(piece)
                     if ids is None:
-                        whole = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
-                        return np.array(whole.ids, "<u4")
+                        return self._whole(text)
                     found[i] = ids
                     if room:
                         known[piece] = ids

@@ -14,11 +14,10 @@ from netpulse.llm import token_codes as tc
 from netpulse.sources.storage import new_run_dir
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-ODD = ["", " ", "a", "a  b", " a\n\n b\t c ", "x y 　z", "a\x1cb \x1f c", "It's 12,5 %%% ", "\n \n", "<|endoftext|> it", "é\x85 ñ  k", "\x00 \x00"]
+ODD = ["", " ", "a", "a  b", " a\n\n b\t c ", "x y 　z", "a\x1cb \x1f c", "It's 12,5 %%% ", "\n \n", "<|endoftext|> it", "a<|endoftext|>", "é\x85 ñ  k", "\x00 \x00"]
 
 
 TOKENIZER = Tokenizer.from_file(PATH)
-TOKENIZER.encode_special_tokens = True
 
 
 def direct(text):
