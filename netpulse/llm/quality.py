@@ -31,6 +31,8 @@ SAMPLE_ROWS = 20_000
 #: Probabilities from which a fault rejects a document.
 CUTS = {"low_quality": 0.5, "toxic": 0.3}
 HASH_BITS = 18
+#: Absolute penalty on the scorer's weights, for a mean loss per document.
+PENALTY = 0.0002
 #: The bounded sample is fitted in few tasks; each iteration sums their gradients.
 FIT_TASKS = 4
 #: Votes: no opinion, sound, at fault.
@@ -144,15 +146,20 @@ def _fit(sample: DataFrame, label: str, columns: np.ndarray) -> tuple[np.ndarray
     """Weight of every hashed feature and intercept of the scorer for one fault;
     None if the sample has only one class.
 
-    Only the features that the sample has (``columns``) take part in the fit,
-    which keeps what the driver holds and receives small.
+    Only ``columns`` take part in the fit, which keeps what the driver holds
+    and receives small.
     """
-    as_vector = F.udf(lambda found: Vectors.sparse(len(columns), np.searchsorted(columns, found), np.ones(len(found))), VectorUDT())
+
+    def vector(found: list[int]):
+        at = np.flatnonzero(np.isin(columns, found))
+        return Vectors.sparse(len(columns), at, np.ones(len(at)))
+
+    as_vector = F.udf(vector, VectorUDT())
     rows = sample.select(as_vector("features").alias("features"), (F.col(label) > 0.5).cast("double").alias("label")).persist()
     try:
         if rows.select("label").distinct().count() < 2:
             return None
-        model = LogisticRegression(maxIter=25, regParam=0.0002, elasticNetParam=1.0, standardization=False).fit(rows.coalesce(FIT_TASKS))
+        model = LogisticRegression(maxIter=25, regParam=PENALTY, elasticNetParam=1.0, standardization=False).fit(rows.coalesce(FIT_TASKS))
         weights = np.zeros(1 << HASH_BITS, np.float32)
         weights[columns] = model.coefficients.toArray()
         return weights, float(model.intercept)
@@ -205,8 +212,10 @@ def score(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_i
     picked = F.broadcast(chosen.groupBy("id").agg(*[F.max(f"p_{f}").alias(f"p_{f}") for f in FAULTS]))
     features = F.udf(_features, "array<int>", useArrow=True)
     sample = stored(rows.join(picked, "id").select(features("text").alias("features"), *[f"p_{f}" for f in FAULTS]), "sample")
-    # No more than there are hash values.
-    columns = np.array(sorted(r[0] for r in sample.select(F.explode("features")).distinct().collect()), np.int64)
+    # A feature changes the mean loss by its share of the documents at most, so
+    # up to the penalty its weight is 0 in any case.
+    common = sample.select(F.explode("features").alias("feature")).groupBy("feature").count().where(F.col("count") > PENALTY * sample.count())
+    columns = np.array(sorted(r.feature for r in common.collect()), np.int64)
     models = [_fit(sample, f"p_{f}", columns) for f in FAULTS]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
