@@ -17,7 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import cleaning, increments, kpis, layout, quality, star, versions
+from .operators import churn_model, cleaning, coverage, increments, kpis, layout, quality, star, versions
 from .plans import dashboards, insights, refresh
 from .sources import feeds, schemas
 from .sources.storage import (
@@ -399,6 +399,19 @@ def critical_cohorts(spark, folder):
     return insights.critical_cohorts(Layers(spark, folder).silver_customers())
 
 
+def coverage_gaps(spark, folder):
+    """Measured signal on a grid of small squares, with the nearest site."""
+    layers = Layers(spark, folder)
+    return coverage.coverage_gaps(layers.silver_signal(), layers.raw(feeds.SITE_FEED))
+
+
+def churn_scores(spark, folder, model_path: str | None = None):
+    """Churn probability of every customer, by models that did not see them;
+    the model for later customers is stored."""
+    customers = stored(Layers(spark, folder).silver_customers(), "customers")
+    return churn_model.churn_scores(customers, model_path or f"{new_run_dir(spark, 'churn_model')}/model")
+
+
 # ----------------------------------------------------------------- quality
 
 def signal_checks(spark, folder):
