@@ -17,7 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import churn_model, cleaning, coverage, increments, kpis, layout, quality, star, versions
+from .operators import churn_model, cleaning, coverage, increments, kpis, layout, quality, quarantine, star, versions
 from .plans import dashboards, insights, refresh
 from .sources import feeds, schemas
 from .sources.storage import (
@@ -164,6 +164,14 @@ def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quarantine_rejects(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Store every raw row that cleaning drops with its reason; rows per feed,
+    landing file and reason."""
+    layers = Layers(spark, folder)
+    raw = {name: layers.raw(name) for name in (feeds.SESSION_FEED, feeds.SIGNAL_FEED, feeds.SUBSCRIBER_FEED)}
+    return quarantine.quarantine(raw, path or new_run_dir(spark, "quarantine"))
+
+
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values per column of the three raw feeds."""
     layers = Layers(spark, folder)
@@ -663,6 +671,27 @@ def subscriber_upsert(spark: SparkSession, folder: str, last_batch: int | None =
     return table.as_of()
 
 
+#: Batches that each run of ``apply_new_subscriber_batches`` receives.
+DELIVERIES = ("batch_no <= 15", "batch_no >= 11", "true")
+
+
+def apply_new_subscriber_batches(spark: SparkSession, folder: str, deliveries: tuple[str, ...] = DELIVERIES) -> DataFrame:
+    """Merge deliveries of update batches into the stored customer table, each
+    continuing from the one before; what every received batch did."""
+    layers = Layers(spark, folder)
+    path, rows = new_run_dir(spark, "silver_customer_versions"), []
+    versions.VersionedTable(spark, path).create(layers.silver_customers())
+    for run_no, received in enumerate(deliveries, 1):
+        delivered = versions.VersionedTable(spark, path).deliver(layers.raw(feeds.UPDATES_FEED).where(received))
+        rows += [(run_no, *row) for row in delivered]
+    return spark.createDataFrame(rows, "run_no int, batch_no int, status string, rows_updated bigint, rows_inserted bigint, row_count bigint")
+
+
+def revenue_bridge(spark, folder):
+    """Monthly revenue won and lost with each customer table version."""
+    return versions.revenue_bridge(*_base_and_updates(spark, folder))
+
+
 def subscribers_as_of(spark, folder, version: int | None = None, at: dt.datetime | None = None):
     """The customer table at a version or time (newest by default)."""
     base, updates = _base_and_updates(spark, folder)

@@ -218,15 +218,10 @@ YES_COLUMNS = [
 ]
 
 
-def customer_rows(bronze: DataFrame, silver_at: dt.datetime, with_multiple_lines: bool = False) -> DataFrame:
-    """Converted customer rows before filtering and deduplication.
-
-    ``with_multiple_lines`` appends the trimmed raw ``multiple_lines`` text
-    after the silver columns (the customer dimension tracks it).
-    """
+def customer_columns() -> list[Column]:
+    """Silver customer columns of a raw customer row, without lineage."""
     yes = {c: fx.yes_flag(c) for c in YES_COLUMNS}
-    extra = [F.trim("multiple_lines").alias("multiple_lines")] if with_multiple_lines else []
-    return bronze.select(
+    return [
         F.trim("customer_id").alias("customer_id"),
         F.lower(F.trim("gender")).alias("gender"),
         F.when(F.col("senior_citizen") == 1, F.lit(True))
@@ -245,7 +240,7 @@ def customer_rows(bronze: DataFrame, silver_at: dt.datetime, with_multiple_lines
         F.trim("contract").alias("contract_type"),
         yes["paperless_billing"].alias("paperless_billing"),
         F.trim("payment_method").alias("payment_method"),
-        "monthly_charges",
+        F.col("monthly_charges"),
         fx.parse_amount("total_charges").alias("total_charges"),
         fx.revenue_segment("monthly_charges").alias("revenue_segment"),
         yes["churn"].alias("churn"),
@@ -253,6 +248,18 @@ def customer_rows(bronze: DataFrame, silver_at: dt.datetime, with_multiple_lines
         fx.churn_risk_score(
             F.trim("contract"), "tenure", "monthly_charges", F.trim("internet_service")
         ).alias("churn_risk_score"),
+    ]
+
+
+def customer_rows(bronze: DataFrame, silver_at: dt.datetime, with_multiple_lines: bool = False) -> DataFrame:
+    """Converted customer rows before filtering and deduplication.
+
+    ``with_multiple_lines`` appends the trimmed raw ``multiple_lines`` text
+    after the silver columns (the customer dimension tracks it).
+    """
+    extra = [F.trim("multiple_lines").alias("multiple_lines")] if with_multiple_lines else []
+    return bronze.select(
+        *customer_columns(),
         "_ingestion_timestamp",
         "_batch_id",
         F.lit(silver_at).cast("timestamp").alias("_silver_timestamp"),
