@@ -115,6 +115,21 @@ def ingest_bronze_subscribers(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, feeds.SUBSCRIBER_FEED, schemas.BRONZE_SUBSCRIBERS)
 
 
+def csv_feed_load(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Load the headed CSV files of ``folder/<feed>`` into the three bronze
+    tables; rows and filled fields per file.
+
+    The tables are not partitioned: folder names cannot tell empty text from
+    NULL."""
+    root, run, report = out_root or new_run_dir(spark, "bronze"), RunStamp(), None
+    for feed, (table, _) in feeds.BRONZE_TABLES.items():
+        raw = feeds.read_csv_feed(spark, f"{folder.rstrip('/')}/{feed}", feed)
+        stored_rows, _ = feeds.ingest_bronze(spark, raw, f"{root}/{table}", table, [], run, feeds.to_bronze(raw, run).schema)
+        part = feeds.csv_load_report(stored_rows, feed)
+        report = part if report is None else report.unionAll(part)
+    return report
+
+
 # ------------------------------------------------------------------ silver
 
 def _write_and_read(spark: SparkSession, df: DataFrame, table: str, partition_by: list[str], schema) -> DataFrame:
@@ -373,6 +388,52 @@ def customer_summary(spark, folder):
     return dashboards.customer_summary(_coh(spark, folder))
 
 
+#: Dashboard page and gold table -> the reports that it shows.
+DASHBOARDS = {
+    ("Network Performance", "gold_network_kpis"): [
+        latency_timeline, throughput_trend, drop_rate_by_location, health_ranking,
+        hourly_heatmap, carrier_comparison, vonr_adoption, network_summary,
+    ],
+    ("Signal Quality", "gold_signal_quality"): [
+        signal_vs_throughput, signal_distribution, signal_trend, throughput_by_signal_band, instrument_comparison, signal_summary,
+    ],
+    ("Customer Experience", "gold_customer_experience"): [churn_by_contract, churn_by_revenue_band, clv_by_tenure, churn_by_internet_service],
+    ("Customer Experience", "gold_churn_analysis"): [risk_tier_distribution, revenue_at_risk, customer_summary],
+}
+
+
+def dashboard_refresh(spark: SparkSession, folder: str, root: str | None = None, as_of=dashboards.DEFAULT_AS_OF) -> DataFrame:
+    """Publish all dashboard results from the gold tables stored under ``root``
+    (first stored there from ``folder`` if missing); rows per dashboard."""
+    root = (root or new_run_dir(spark, "dashboards")).rstrip("/")
+    layers, paths = Layers(spark, folder), refresh.RefreshPaths(root)
+    gold = {
+        "gold_network_kpis": layers.network_kpis,
+        "gold_signal_quality": layers.signal_quality,
+        "gold_customer_experience": layers.customer_experience,
+        "gold_churn_analysis": layers.churn_cohorts,
+    }
+    for name, build in gold.items():
+        if not exists(spark, f"{paths.table('gold', name)}/_SUCCESS"):
+            write_table(build(), paths.table("gold", name))
+    rows = []
+    for (page, table), reports in DASHBOARDS.items():
+        for report in reports:
+            takes_date = "as_of" in report.__code__.co_varnames[: report.__code__.co_argcount]
+            result = report(spark, root, as_of=as_of) if takes_date else report(spark, root)
+            path = f"{root}/published/{report.__name__}"
+            # Files do not keep an order by themselves.
+            write_table(result.withColumn("_position", F.monotonically_increasing_id()), path)
+            register_table(spark, f"dashboard_{report.__name__}", path)
+            rows.append((report.__name__, page, table, spark.read.parquet(path).count()))
+    return spark.createDataFrame(rows, "dashboard string, page string, gold_table string, row_count bigint")
+
+
+def published_dashboard(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A published dashboard result, in its order."""
+    return spark.read.parquet(f"{root.rstrip('/')}/published/{name}").orderBy("_position").drop("_position")
+
+
 def kpi_targets(spark, folder):
     """Hourly network and signal rows flagged against the KPI targets."""
     layers = Layers(spark, folder)

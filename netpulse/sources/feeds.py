@@ -53,6 +53,46 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, fmt: str = "pa
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+#: Dialect of the landing files: a NULL is an empty field and empty text is
+#: ``""``; quotes are doubled; white space and line breaks belong to the value.
+CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "emptyValue": '""',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+#: Stands for an empty field while a file is read, so that it differs from ``""``.
+NO_VALUE = "\x01no value\x01"
+
+
+def read_csv_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """A raw feed from headed CSV files with its declared columns and types.
+
+    ``source_file`` and ``file_time`` are not in the files: they are the file's
+    own path and time, unless its folder is named ``source_file=...``.  A field
+    that does not fit its type is NULL, and its row stays.
+    """
+    schema = FEED_SCHEMAS[feed]
+    landed = ("source_file", "file_time")
+    fields = StructType([f for f in schema if f.name not in landed])
+    reader = spark.read.options(**CSV_DIALECT | {"emptyValue": "", "nullValue": NO_VALUE, "multiLine": "true", "mode": "PERMISSIVE"})
+    rows = reader.schema(fields).option("recursiveFileLookup", "true").csv(path)
+    folder = F.regexp_extract("_metadata.file_path", "/source_file=([^/]*)/[^/]*$", 1)
+    # Escaped once in the folder's name and once in the path.
+    decoded = lambda c: F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+    name = F.when(folder != "", decoded(decoded(folder))).otherwise(F.col("_metadata.file_path"))
+    return rows.select("*", name.alias("source_file"), F.col("_metadata.file_modification_time").alias("file_time"))
+
+
+def csv_load_report(bronze: DataFrame, feed: str) -> DataFrame:
+    """Rows and filled fields that each file brought into a bronze table."""
+    fields = [f.name for f in FEED_SCHEMAS[feed] if f.name not in ("source_file", "file_time")]
+    filled = sum((F.count(c) for c in fields[1:]), F.count(fields[0]))
+    return bronze.groupBy(F.lit(feed).alias("feed"), "source_file").agg(F.count("*").alias("row_count"), filled.alias("filled_values"))
+
+
 def read_named_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_feed(spark, feed_path(folder, name), FEED_SCHEMAS[name])
 
