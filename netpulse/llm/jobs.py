@@ -36,7 +36,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), "contaminated", "near_items",
-    )
+    )
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +120,7 @@ def periodic_runs_of(docs: DataFrame) -> DataFrame:
         "doc_id", F.size(runs).cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
         F.floor(1000 * length / period).alias("exponent_milli"),
         F.sha2(F.array_join(written, ""), 256).alias("runs_sha256"), F.sha2("periodic.collapsed", 256).alias("collapsed_sha256"),
-    )
+    )
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -139,4 +139,4 @@ def middle_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(
         "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"),
-    )
+    )

@@ -55,5 +55,5 @@ def test_odd_rows(spark):
     got = pr.with_runs(docs).select("doc_id", "periodic.*").collect()
     assert [([tuple(r) for r in x.runs], x.collapsed) for x in got] == [
         ([], ""), ([], ""), ([], ""), ([(0, 7, 1)], "a b"), ([], "Ab ab Ab ab"), ([(0, 9, 1)], "é x"),
-    ]
+    ]
     assert pr.with_runs(docs.limit(0)).count() == 0

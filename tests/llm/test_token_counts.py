@@ -19,7 +19,7 @@ TOKENIZER = Tokenizer.from_file(PATH)
 ODD = [
     None, "", " ", "  \n", "a  b", " a\n\n b\t c ", "x y 　z", "a\x1cb \x1f c", "It's we'll 'RE 12,5 %%%", "\x00 \x00", "é\x85 ñ",
     "a  <|endoftext|>  b<|endoftext|><|endoftext|>", "<|endoftext|", "aaaaaaa aaaa", "\U0001f600\U0001f600 सत",
-]
+]
 
 
 def direct(text):
