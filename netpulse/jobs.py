@@ -399,7 +399,7 @@ DASHBOARDS = {
     ],
     ("Customer Experience", "gold_customer_experience"): [churn_by_contract, churn_by_revenue_band, clv_by_tenure, churn_by_internet_service],
     ("Customer Experience", "gold_churn_analysis"): [risk_tier_distribution, revenue_at_risk, customer_summary],
-}
+}
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, root: str | None = None, as_of=dashboards.DEFAULT_AS_OF) -> DataFrame:

@@ -18,7 +18,7 @@ FOLDS = 4
 TRAITS = [
     "gender", "senior_citizen", "partner", "dependents", "phone_service", "internet_service", "online_security", "tech_support",
     "streaming_tv", "streaming_movies", "contract_type", "paperless_billing", "payment_method", "revenue_segment",
-]
+]
 #: Widths of the steps in which the model sees the measures.
 MEASURES = {"tenure_months": 6, "monthly_charges": 10, "churn_risk_score": 10}
 #: Highest step of a measure; all above counts as that.
