@@ -12,6 +12,8 @@ kind.
 from __future__ import annotations
 
 import re
+import string
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,9 +22,13 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import stored
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
-CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
+#: An e-mail address is some of these characters, an @ and a domain.
+MAILBOX = string.ascii_letters + string.digits + "._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++")
+#: Numbers are read from their first digit on and never given back, which
+#: keeps the time for long ones linear.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
+CARD = re.compile(r"[0-9]([\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 WORD = r"[^\x20\x09-\x0D]+"
@@ -44,9 +50,22 @@ def _luhn(digits: str) -> bool:
     return (total + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])) % 10 == 0
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of e-mail addresses, found from their @."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        before = text[free:at]
+        begin = free + len(before.rstrip(MAILBOX))
+        domain = DOMAIN.match(text, at + 1) if begin < at else None
+        free = domain.end() if domain else at + 1
+        if domain:
+            yield begin, free
+        at = text.find("@", free)
+
+
 def entity_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, begin, end) of every protected entity, by begin, then kind."""
-    found = [(0, *m.span()) for m in EMAIL.finditer(text)] if "@" in text else []
+    found = [(0, *span) for span in _emails(text)]
     if DIGIT.search(text):
         found += [(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p[-4:]) <= 255 for p in m[0].split("."))]
         for m in CARD.finditer(text):
@@ -81,11 +100,13 @@ def _find(docs: DataFrame) -> DataFrame:
                 text = value.as_py() or ""
                 found = entity_spans(text)
                 spans.append([dict(zip(("kind", "begin", "end"), s)) for s in found])
-                around, others = [], _blanked(text, found)
+                around = []
+                words = [(*m.span(), m[0]) for m in re.finditer(WORD, _blanked(text, found))] if found else []
+                begins, ends = [w[0] for w in words], [w[1] for w in words]
                 for _, a, b in found:
-                    before = re.findall(WORD, others[max(0, a - 40 * NEAR_WORDS) : a])[-NEAR_WORDS:]
-                    after = re.findall(WORD, others[b : b + 40 * NEAR_WORDS])[:NEAR_WORDS]
-                    around.append({"entity": text[a:b].lower(), "words": before + after})
+                    before, after = bisect_right(ends, a), bisect_left(begins, b)
+                    beside = words[max(0, before - NEAR_WORDS) : before] + words[after : after + NEAR_WORDS]
+                    around.append({"entity": text[a:b].lower(), "words": [w[2] for w in beside]})
                 near.append(around)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, schema.field(1).type), pa.array(near, schema.field(2).type)], schema=schema)
 

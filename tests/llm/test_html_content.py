@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -68,3 +69,28 @@ def test_marked_articles_are_read_whole(spark):
         blocks = re.split(r"</?(?:p|h1|br)>", article)
         lines = [" ".join(html.unescape(re.sub(r"</?b>", "", b)).split()) for b in blocks]
         assert r.text == "\n".join(x for x in lines if x), r.page_id
+
+
+def test_only_whole_names_of_blocks_mark_other_parts():
+    read = lambda page: hc.main_text(page, dict(hc.DEFAULTS))
+    body = (
+        '<p class="market-share">Shares rose.</p><figure><img src=a><figcaption>A chart.</figcaption></figure>'
+        '<pre>x = 1 <span class="comment"># one</span></pre><div class="comment-list">Nice text!</div><div class="ad-slot-2">Buy!</div><p>End.</p>'
+    )
+    assert read(f"<article>{body}</article>").split("\n") == ["Shares rose.", "A chart.", "x = 1 # one", "End."]
+
+
+def test_long_unclosed_markup_takes_linear_time():
+    n = 300_000
+    begun = time.monotonic()
+    for page in ("<a " * n, '<a ="' * n, "</ " * n, "<a " * n + '="', "<div>" * n + "</span>" * n):
+        assert hc.main_text(f"<p>Words.</p>{page}", dict(hc.DEFAULTS)) == "Words."
+    assert time.monotonic() - begun < 60
+
+
+def test_weights_from_a_sample_do_not_change_between_runs(spark):
+    rows = [(f"<nav>menu</nav><article><p>{'word ' * (i % 7 + 1)}</p></article><made-up-{i}>",) for i in range(200)]
+    pages = spark.createDataFrame(rows, "html string")
+    weights = hc.learn_weights(pages, sample_pages=50)
+    assert weights == hc.learn_weights(pages.repartition(5), sample_pages=50) != hc.learn_weights(pages)
+    assert weights.keys() <= hc.KINDS | {hc.OTHER_TAG}

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+import re
+import time
+
 from pyspark.sql import functions as F
 
 from netpulse.llm import privacy
@@ -42,3 +46,30 @@ def test_copies_of_a_passage_reveal_nothing(spark):
     docs = spark.createDataFrame([(i, "unique words by a@b.example stand here") for i in range(9)], "doc_id long, text string")
     assert all(not r.terms for r in privacy.sensitive_spans(docs).collect())
     assert privacy.sensitive_spans(docs.limit(0)).count() == 0
+
+
+def test_entities_are_those_of_the_plain_patterns():
+    plain = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"]
+    rng = random.Random(4)
+    for _ in range(20_000):
+        text = "".join(rng.choice("a1_@.. -é") for _ in range(rng.randrange(30)))
+        found = privacy.entity_spans(text)
+        assert [s[1:] for s in found if s[0] == 0] == [m.span() for m in re.finditer(plain[0], text)], text
+        ips = [m.span() for m in re.finditer(plain[1], text) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert [s[1:] for s in found if s[0] == 1] == ips, text
+
+
+def test_long_runs_take_linear_time():
+    n = 1_000_000
+    begun = time.monotonic()
+    assert privacy.entity_spans("1" * n) == privacy.entity_spans("a" * n + "@") == []
+    assert privacy.entity_spans("a" * n + "@b.c") == [(0, 0, n + 4)]
+    assert len(privacy.entity_spans("1." * n)) == n // 4
+    assert time.monotonic() - begun < 30
+
+
+def test_long_words_beside_an_entity_stay_whole(spark):
+    long = "q" * 500
+    docs = spark.createDataFrame([(1, f"{long} a@b.example " + "common words " * 3000)], "doc_id long, text string")
+    terms = [docs.first().text[a:b] for _, a, b in privacy.sensitive_spans(docs).first().terms]
+    assert terms == [long]
