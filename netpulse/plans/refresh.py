@@ -4,12 +4,15 @@ the four KPI tables, clustered.
 Layers meet only through stored tables, as in the scheduled job: silver
 reads the bronze tables it just wrote and gold reads silver.  The quality
 gate runs before any gold table is touched, so a failing check leaves gold
-exactly as the previous run left it.  A marker file in the output root
-keeps a second refresh from running at the same time.
+exactly as the previous run left it.  Every run marks the output root while it
+works, which keeps a second refresh from running at the same time; the mark of
+a run that died stops counting after ``DEAD_AFTER``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cleaning, kpis, layout, quality
 from ..sources import feeds, schemas
-from ..sources.storage import RunStamp, create_marker, read_table, register_table, remove_marker, write_table
+from ..sources.storage import RunStamp, create_marker, make_folder, markers_beside, read_table, register_table, remove_marker, stored, write_table
 
 GOLD_LAYOUT = {
     # gold table: (partition columns, clustering columns)
@@ -35,6 +38,10 @@ SILVER_LAYOUT = {
 CLUSTERING = {**GOLD_LAYOUT, "silver_network_performance": (["event_date", "network_type"], ["location"])}
 
 
+#: Longer than any refresh takes.
+DEAD_AFTER = dt.timedelta(hours=24)
+
+
 class RefreshAlreadyRunning(RuntimeError):
     """Another refresh holds the output root's lock."""
 
@@ -52,6 +59,7 @@ class RefreshPaths:
 
     @property
     def lock(self) -> str:
+        """Locks of single runs have this path and an ending of their own."""
         return f"{self.root.rstrip('/')}/_refresh.lock"
 
 
@@ -86,19 +94,27 @@ def cluster_tables(spark: SparkSession, tables: dict[str, DataFrame], dest_root:
     )
 
 
-def full_refresh(spark: SparkSession, raw_folder: str, out_root: str, run_id: str | None = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, raw_folder: str, out_root: str, run_id: str | None = None, dead_after: dt.timedelta = DEAD_AFTER
+) -> DataFrame:
     """Run the whole refresh and return one row per written table with its
     layer and row count.  Raises ``QualityGateError`` before gold when a
-    check fails, and ``RefreshAlreadyRunning`` if another run holds the lock."""
+    check fails, and ``RefreshAlreadyRunning`` if another run began less than
+    ``dead_after`` ago and has not ended.  Of two runs that begin at the same
+    moment, one or both give way."""
     paths = RefreshPaths(out_root)
-    if not create_marker(spark, paths.lock):
-        raise RefreshAlreadyRunning(f"a refresh is already running on {out_root}")
+    lock = f"{paths.lock}.{uuid.uuid4().hex}"
+    make_folder(spark, paths.root)
+    create_marker(spark, lock)
     try:
+        running = markers_beside(spark, lock, "_refresh.lock", dead_after)
+        if running:
+            raise RefreshAlreadyRunning(f"a refresh is already running on {out_root}: {', '.join(running)}")
         counts = _refresh(spark, raw_folder, paths, RunStamp(batch_id=run_id) if run_id else RunStamp())
         # Counted before the lock is released; one row per table.
         return spark.createDataFrame(counts.collect(), counts.schema)
     finally:
-        remove_marker(spark, paths.lock)
+        remove_marker(spark, lock)
 
 
 def _refresh(spark: SparkSession, raw_folder: str, paths: RefreshPaths, run: RunStamp) -> DataFrame:
@@ -113,11 +129,11 @@ def _refresh(spark: SparkSession, raw_folder: str, paths: RefreshPaths, run: Run
     for feed, schema in bronze_schemas.items():
         table, partition_by = feeds.BRONZE_TABLES[feed]
         raw = feeds.read_named_feed(spark, raw_folder, feed)
-        stored, _ = feeds.ingest_bronze(
+        landed, _ = feeds.ingest_bronze(
             spark, raw, paths.table("bronze", table), table, partition_by, run, schema
         )
-        bronze[feed] = stored
-        written[table] = ("bronze", stored)
+        bronze[feed] = landed
+        written[table] = ("bronze", landed)
 
     silver_frames = {
         "silver_network_performance": cleaning.clean_sessions(bronze[feeds.SESSION_FEED], run.at),
@@ -151,7 +167,8 @@ def _refresh(spark: SparkSession, raw_folder: str, paths: RefreshPaths, run: Run
     for name, df in gold_frames.items():
         partition_by, cluster_by = GOLD_LAYOUT[name]
         path = paths.table("gold", name)
-        layout.cluster(df, path, cluster_by, partition_by)
+        # Clustering reads its rows several times; the KPIs are computed once.
+        layout.cluster(stored(df, name), path, cluster_by, partition_by)
         register_table(spark, name, path)
         written[name] = ("gold", read_table(spark, path, df.schema))
 

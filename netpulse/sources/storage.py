@@ -93,6 +93,15 @@ def remove_marker(spark: SparkSession, path: str) -> None:
     fs.delete(p, False)
 
 
+def markers_beside(spark: SparkSession, path: str, prefix: str, within: dt.timedelta) -> list[str]:
+    """Names of other markers in a marker's folder that begin with ``prefix``
+    and are at most ``within`` older than it, by the file system's clock."""
+    fs, p = _fs(spark, path)
+    since = fs.getFileStatus(p).getModificationTime() - within.total_seconds() * 1000
+    others = [s for s in fs.listStatus(p.getParent()) if s.getPath().getName() != p.getName()]
+    return [s.getPath().getName() for s in others if s.getPath().getName().startswith(prefix) and s.getModificationTime() >= since]
+
+
 def file_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and folders in a folder."""
     fs, p = _fs(spark, folder)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import time
 
 import pytest
 
@@ -25,7 +27,7 @@ def test_refresh_writes_every_layer(spark, tmp_path):
     assert {r.layer for r in rows.values()} == {"bronze", "silver", "gold"}
     assert os.path.isdir(f"{root}/gold/gold_network_kpis")
     assert spark.read.parquet(f"{root}/quality_log").count() == 31
-    assert not os.path.exists(f"{root}/_refresh.lock")
+    assert not [n for n in os.listdir(root) if n.startswith("_refresh.lock")]
     # Reports over the output root read gold, pruned, and equal those over the feeds.
     for report in (jobs.latency_timeline, jobs.signal_summary, jobs.churn_by_contract, jobs.customer_summary):
         assert normalized(report(spark, root).collect()) == normalized(report(spark, data_dir("sf0.001")).collect())
@@ -41,7 +43,7 @@ def test_failed_gate_leaves_gold_unwritten(spark, tmp_path):
         refresh.full_refresh(spark, data_dir("odd"), root)
     assert os.path.isdir(f"{root}/silver") and not os.path.exists(f"{root}/gold")
     assert spark.read.parquet(f"{root}/quality_log").count() == 31
-    assert not os.path.exists(f"{root}/_refresh.lock")
+    assert not [n for n in os.listdir(root) if n.startswith("_refresh.lock")]
 
 
 def test_one_run_at_a_time(spark, tmp_path):
@@ -52,3 +54,17 @@ def test_one_run_at_a_time(spark, tmp_path):
     with pytest.raises(refresh.RefreshAlreadyRunning):
         refresh.full_refresh(spark, data_dir("sf0.001"), root)
     remove_marker(spark, lock)
+
+
+def test_a_dead_runs_lock_expires(spark, tmp_path):
+    root = tmp_path / "lake"
+    root.mkdir()
+    lock = root / "_refresh.lock.0"
+    lock.touch()
+    a_day_ago = time.time() - 24 * 3600
+    os.utime(lock, (a_day_ago, a_day_ago))
+    with pytest.raises(refresh.RefreshAlreadyRunning):
+        refresh.full_refresh(spark, data_dir("odd"), str(root), dead_after=dt.timedelta(hours=25))
+    with pytest.raises(QualityGateError):  # it ran
+        refresh.full_refresh(spark, data_dir("odd"), str(root), dead_after=dt.timedelta(hours=23))
+    assert [p.name for p in root.glob("_refresh.lock*")] == [lock.name]

@@ -85,6 +85,24 @@ def test_cluster_gives_narrow_files(spark, tmp_path):
     assert max(f.n for f in files) < 20_000 and sum(f.n for f in files) == 40_000
 
 
+def test_filters_on_any_clustering_column_skip_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 1_000)
+    carrier = F.format_string("carrier %03d", F.pmod(F.hash("id"), F.lit(100)))
+    reading = F.when(F.col("id") % 50 == 0, None).when(F.col("id") % 51 == 0, float("nan")).otherwise(F.pmod(F.xxhash64("id"), F.lit(10_000)) / 7)
+    df = spark.range(60_000).select("id", carrier.alias("carrier"), reading.alias("reading"), F.lit(None).cast("date").alias("none"))
+    dest = str(tmp_path / "both")
+    layout.cluster(df, dest, ["carrier", "reading", "none"])
+    back = spark.read.parquet(dest)
+    assert back.count() == 60_000 and back.exceptAll(df).isEmpty()
+    files = back.where("not isnan(reading)").groupBy("_metadata.file_path").agg(
+        F.min("carrier").alias("c0"), F.max("carrier").alias("c1"), F.min("reading").alias("r0"), F.max("reading").alias("r1")
+    ).collect()
+    assert len(files) >= 50
+    # With an order by whole values, the second column's filter would read them all.
+    assert sum(f.c0 <= "carrier 042" <= f.c1 for f in files) < len(files) / 3
+    assert sum(f.r0 <= 700.0 <= f.r1 for f in files) < len(files) / 3
+
+
 def test_add_nps_column_keeps_rows(spark):
     folder = data_dir(SMALL)
     out = jobs.add_nps_column(spark, folder)
