@@ -17,7 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import churn_model, cleaning, coverage, increments, kpis, layout, quality, quarantine, star, versions
+from .operators import churn_model, cleaning, coverage, increments, kpis, layout, quality, quarantine, retention, star, versions
 from .plans import dashboards, insights, refresh
 from .sources import feeds, schemas
 from .sources.storage import (
@@ -468,6 +468,16 @@ def critical_cohorts(spark, folder):
     return insights.critical_cohorts(Layers(spark, folder).silver_customers())
 
 
+def churn_cohort_search(spark, folder):
+    """Critical churn cohorts among all combinations of up to three traits."""
+    return retention.critical_cohorts(Layers(spark, folder).silver_customers())
+
+
+def customer_future_value(spark, folder):
+    """Every customer's expected further months and their discounted charges."""
+    return retention.future_value(Layers(spark, folder).silver_customers())
+
+
 def coverage_gaps(spark, folder):
     """Measured signal on a grid of small squares, with the nearest site."""
     layers = Layers(spark, folder)
