@@ -17,7 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import churn_model, cleaning, coverage, increments, kpis, layout, quality, quarantine, retention, star, versions
+from .operators import cell_plan, churn_model, cleaning, coverage, drift, increments, kpis, layout, quality, quarantine, retention, star, versions
 from .plans import dashboards, insights, refresh
 from .sources import feeds, schemas
 from .sources.storage import (
@@ -484,6 +484,21 @@ def coverage_gaps(spark, folder):
     return coverage.coverage_gaps(layers.silver_signal(), layers.raw(feeds.SITE_FEED))
 
 
+def small_cell_plan(spark, folder):
+    """The 20 places where new small cells would reach the most poor signal."""
+    return cell_plan.small_cell_plan(Layers(spark, folder).silver_signal())
+
+
+def feed_drift(spark, folder):
+    """How far each column of the session and signal feeds moved from one
+    landing week to the next.  Event times and file columns move by nature."""
+    layers, found = Layers(spark, folder), []
+    for feed, time in ((feeds.SESSION_FEED, "record_time"), (feeds.SIGNAL_FEED, "reading_time")):
+        moved = drift.feed_drift(layers.raw(feed), [time, "source_file", "file_time"])
+        found.append(moved.select(F.lit(feed).alias("feed"), "*"))
+    return found[0].unionAll(found[1])
+
+
 def churn_scores(spark, folder, model_path: str | None = None):
     """Churn probability of every customer, by models that did not see them;
     the model for later customers is stored."""

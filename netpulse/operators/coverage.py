@@ -76,6 +76,12 @@ def nearest_sites(points: DataFrame, sites: DataFrame, keys: list[str]) -> DataF
     return joined.select(*keys, F.col("best.location").alias("nearest_site"), round_half_up(F.col("best.km")).alias("nearest_site_km"))
 
 
+def positioned(signal: DataFrame) -> DataFrame:
+    """Measurements with a position: not NULL, NaN, out of range or 0, 0."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    return signal.where(lat.between(-90, 90) & lon.between(-180, 180) & ~((lat == 0) & (lon == 0)))
+
+
 def coverage_gaps(signal: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per square of 0.01 degrees with clean measurements: how many,
     their mean strength and poor share, and the site nearest to its centre.
@@ -84,7 +90,7 @@ def coverage_gaps(signal: DataFrame, sites: DataFrame) -> DataFrame:
     out; their locality text plays no part.
     """
     lat, lon = F.col("latitude"), F.col("longitude")
-    placed = signal.where(lat.between(-90, 90) & lon.between(-180, 180) & ~((lat == 0) & (lon == 0)))
+    placed = positioned(signal)
     # Rounded down on the decimal value: 0.29 * 100 is less than 29 in doubles.
     square = lambda c: F.floor(c.cast(ROUNDING_DECIMAL) * SQUARES_PER_DEGREE).cast("int")
     poor = F.count_if(F.col("signal_category") == "Poor")
