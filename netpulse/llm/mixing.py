@@ -83,15 +83,17 @@ def schedule(targets: DataFrame, slots: int) -> DataFrame:
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", block_words: int = BLOCK_WORDS, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """(documents with size and target, pieces of the mix).
 
-    The first has one row per document: id, size, source, source_size, target.
-    The second has the mix in training order: slot, id, epoch, from_word,
-    n_words - the words of the document that the slot takes.  Every source
+    The first has one row per document: row, id, size, source, source_size,
+    target.  The second has the mix in training order: slot, at, row, id,
+    epoch, from_word, n_words - the words of the document that the slot takes,
+    from its place ``at`` on.  Every source
     gives its target, rounded down, and no document more than ``MAX_EPOCHS``
     times its size.  The shuffle depends on id, size and seed only, so reruns
     agree.  Null text has no words, a null source is a source of its own, and
     rows that repeat an id are documents of their own.
     """
-    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+    # Rows are numbered as they are stored, so that those with one id stay apart.
+    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), F.monotonically_increasing_id().alias("row"))
     sized = stored(sized, "mix-sizes")
     targets = stored(source_targets(sized), "mix-targets")
     n, words = targets.agg(F.count("*"), F.coalesce(F.first("whole"), F.lit(0.0))).first()
@@ -104,7 +106,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 
     shuffled = F.xxhash64("id", "size", F.lit(seed))
     buckets = max(1, sized.count() // BUCKET_ROWS)
-    placed = running_total(known, ["source"], F.pmod(shuffled, F.lit(buckets)), [shuffled, F.col("id")], F.col("size"), "at")
+    placed = running_total(known, ["source"], F.pmod(shuffled, F.lit(buckets)), [shuffled, F.col("id"), F.col("row")], F.col("size"), "at")
     epoch = F.explode(F.sequence(F.lit(0), F.lit(MAX_EPOCHS - 1))).alias("epoch")
     laid = placed.where("size > 0").select("*", epoch).withColumn("begin", F.col("at") + F.col("epoch") * F.col("source_size"))
     laid = laid.withColumn("end", F.least(F.col("begin") + F.col("size"), F.floor("target"))).where("begin < end")
@@ -112,26 +114,45 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     cut = laid.select("*", rank)
     first = F.greatest(F.col("begin"), F.col("block") * F.col("width"))
     last = F.least(F.col("end"), (F.col("block") + 1) * F.col("width"))
-    pieces = cut.select("id", "source", "epoch", "block", (first - F.col("begin")).alias("from_word"), (last - first).alias("n_words"), "size", "at")
+    pieces = cut.select(
+        "row", "id", "source", "epoch", "block", (first - F.col("block") * F.col("width")).alias("at"), (first - F.col("begin")).alias("from_word"), (last - first).alias("n_words")
+    )
     slots = slots.withColumnRenamed("source", "_source")
     pieces = pieces.join(slots, (F.col("block") == F.col("rank")) & F.col("source").eqNullSafe(F.col("_source")))
-    return known.select("id", "size", "source", "source_size", "target"), pieces.select("slot", "id", "epoch", "from_word", "n_words")
+    return known.select("row", "id", "size", "source", "source_size", "target"), pieces.select("slot", "at", "row", "id", "epoch", "from_word", "n_words")
 
 
 def words_taken(docs: DataFrame, **columns: str) -> DataFrame:
-    """(id, size, source_size, target, taken): how many words of each document
-    the mix takes, repeats counted."""
+    """(id, size, source_size, target, taken, first_slot): how many words of
+    each document the mix takes, repeats counted, and the slot of the schedule
+    in which training first meets it (NULL if never)."""
     known, pieces = mix(docs, **columns)
-    taken = pieces.groupBy("id").agg(F.sum("n_words").alias("taken")).withColumnRenamed("id", "_id")
-    rows = known.join(taken, F.col("id").eqNullSafe(F.col("_id")), "left")
-    return rows.select("id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    taken = pieces.groupBy("row").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
+    rows = known.join(taken, "row", "left")
+    return rows.select("id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot")
+
+
+def training_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """(slot, ids, text): the mix as training reads it, one row per slot.
+
+    A slot's text joins the words of its block's documents with single spaces;
+    ``ids`` names them in order.  Blocks of one source have the same number of
+    words, but for its last.  Ids have to be unique here.
+    """
+    _, pieces = mix(docs, id_col, text_col, source_col)
+    texts = docs.select(F.col(id_col).alias("id"), F.regexp_extract_all(text_col, F.lit(f"({WORD})")).alias("words"))
+    cut = F.array_join(F.slice("words", (F.col("from_word") + 1).cast("int"), F.col("n_words").cast("int")), " ")
+    parts = pieces.join(texts, pieces["id"].eqNullSafe(texts["id"])).select("slot", F.struct("at", pieces["id"].alias("id"), cut.alias("text")).alias("part"))
+    blocks = parts.groupBy("slot").agg(F.array_sort(F.collect_list("part")).alias("parts"))
+    return blocks.select("slot", F.col("parts.id").alias("ids"), F.array_join("parts.text", " ").alias("text"))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The documents of the mix, with the columns of ``docs``.
 
     A document stands once per epoch that takes words of it.  Where a source's
-    target ends inside a document, the text ends there too.
+    target ends inside a document, the text ends there too.  Rows that share an id
+    stand as often as each other.
     """
     _, pieces = mix(docs, id_col, text_col, source_col)
     copies = pieces.groupBy("id", "epoch").agg(F.sum("n_words").alias("_words")).withColumnRenamed("id", "_id")

@@ -81,3 +81,30 @@ def test_mixed_documents_hold_the_taken_words(spark):
         words[r.doc_id] += len(r.text.split())
     assert {i: n for i, n in taken.items() if n} == dict(words)
     assert mixing.words_taken(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id(spark):
+    rows = [(1, "two words", "a"), (1, "w " * 10, "a"), (1, "w " * 10, "a"), (None, "x y z", "b"), (None, "x", "b")]
+    got = mixing.words_taken(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(r.size for r in got) == [1, 2, 3, 10, 10]
+    assert all(r.taken <= 2 * r.size for r in got)
+
+
+def test_training_blocks_follow_the_schedule(spark):
+    rows = [(i, " ".join(f"{s}{i}-{j}" for j in range(1 + i * 37 % 900)), s) for i in range(120) for s in ("abc"[i % 3],)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    blocks = mixing.training_blocks(docs).orderBy("slot").collect()
+    assert [b.slot for b in blocks] == list(range(len(blocks)))
+    taken, first = Counter(), {}
+    for b in blocks:
+        words = b.text.split(" ")
+        assert len({w[0] for w in words}) == 1  # one source fills a slot
+        for w in words:
+            i = int(w[1:].partition("-")[0])
+            assert i in b.ids
+            taken[i] += 1
+            first.setdefault(i, b.slot)
+        parts = [(int(w[1:].partition("-")[0]), int(w.partition("-")[2])) for w in words]
+        assert all(b == (a[0], a[1] + 1) or b[1] == 0 for a, b in zip(parts, parts[1:]))
+    for r in mixing.words_taken(docs).collect():
+        assert (taken[r.id], first.get(r.id)) == (r.taken, r.first_slot)
