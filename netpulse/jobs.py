@@ -567,6 +567,17 @@ def incremental_refresh(spark: SparkSession, folder: str, root: str | None = Non
     return increments.refresh_days(tables, landed, increments.landing_dates(raw), layers.run)
 
 
+def withdraw_landing_files(spark: SparkSession, folder: str, landed_on: dt.date = dt.date(2025, 4, 15)) -> DataFrame:
+    """Take one landing date's faulty session files out of the stored clean
+    session and hourly KPI tables; what went and what stayed per event date."""
+    layers = Layers(spark, folder)
+    tables = increments.session_tables(spark, new_run_dir(spark, "withdrawal"))
+    raw, landed = layers.raw(feeds.SESSION_FEED), new_run_dir(spark, "landed_sessions")
+    increments.split_by_landing(raw, landed)
+    increments.add_sessions(tables, layers.bronze(feeds.SESSION_FEED), layers.run)
+    return increments.withdraw_day(tables, landed, landed_on, layers.run)
+
+
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the ten bronze, silver and gold tables of a refresh.
 
