@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import features as fx
 from ..sources import feeds
-from ..sources.storage import write_table
+from ..sources.storage import stored, write_table
 from . import cleaning
 
 MISSING, UNREADABLE, OUT_OF_RANGE, DUPLICATE = "missing value", "unreadable time", "out of range", "duplicate"
@@ -62,13 +62,20 @@ def with_reasons(raw: DataFrame, rule: FeedRules) -> DataFrame:
     marked = raw.withColumn("reason", reason)
     dropped = marked.where("reason is not null")
 
-    usable = marked.where("reason is null").groupBy(*columns).agg(F.count("*").alias("copies"))
-    order = F.struct(*(rule.first_by or []), *[F.col(c) for c in columns])
-    usable = usable.withColumns({f"_{k}": v for k, v in rule.key.items()} | {"_order": order})
-    first = usable.groupBy(*[F.col(f"_{k}").alias(f"{k}_") for k in rule.key]).agg(F.min("_order").alias("_first"))
+    keys = {f"_{k}": v for k, v in rule.key.items()}
+    usable = marked.where("reason is null")
+    # Most rows are alone with their key and stay; only the others are compared
+    # in full.  Stored, so that the planner knows whether they are few.
+    repeated = usable.groupBy(*[v.alias(f"{k}_") for k, v in rule.key.items()]).agg(F.count("*").alias("n")).where("n > 1").drop("n")
     same_key = F.lit(True)
     for k in rule.key:
         same_key &= F.col(f"_{k}").eqNullSafe(F.col(f"{k}_"))
+    usable = usable.withColumns(keys).join(stored(repeated, "repeated-keys"), same_key, "left_semi")
+
+    usable = usable.groupBy(*columns).agg(F.count("*").alias("copies"))
+    order = F.struct(*(rule.first_by or []), *[F.col(c) for c in columns])
+    usable = usable.withColumns(keys | {"_order": order})
+    first = usable.groupBy(*[F.col(f"_{k}").alias(f"{k}_") for k in rule.key]).agg(F.min("_order").alias("_first"))
     kept = F.col("_order").eqNullSafe(F.col("_first")).cast("int")
     repeats = usable.join(first, same_key).withColumn("left_over", F.col("copies") - kept).where("left_over > 0")
     again = repeats.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("left_over"))))

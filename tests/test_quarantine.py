@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from netpulse import jobs
+from netpulse.operators import quarantine
 from netpulse.sources import feeds
 from netpulse.sources.storage import new_run_dir
 
@@ -49,3 +50,10 @@ def test_reasons_and_files(spark):
             counts[r.source_file, "duplicate"] += 1
     got = jobs.quarantine_rejects(spark, data_dir("sf0.01")).where(f"feed = '{feeds.SESSION_FEED}'").collect()
     assert {(r.source_file, r.reason): r.rejected_rows for r in got} == counts
+
+
+def test_rows_alone_with_their_key_are_not_compared(spark, capsys):
+    """Few keys repeat, so few rows are shuffled whole."""
+    raw = jobs.Layers(spark, data_dir("sf0.001")).raw(feeds.SESSION_FEED)
+    quarantine.with_reasons(raw, quarantine.rules(feeds.SESSION_FEED)).explain()
+    assert "LeftSemi" in capsys.readouterr().out
