@@ -11,7 +11,8 @@ import pytest
 from netpulse import jobs
 from netpulse.operators.quality import QualityGateError
 from netpulse.plans import refresh
-from netpulse.sources.storage import create_marker, remove_marker
+from netpulse.sources import feeds
+from netpulse.sources.storage import RunStamp, create_marker, remove_marker
 
 from .compare import normalized
 from .conftest import data_dir
@@ -68,3 +69,11 @@ def test_a_dead_runs_lock_expires(spark, tmp_path):
     with pytest.raises(QualityGateError):  # it ran
         refresh.full_refresh(spark, data_dir("odd"), str(root), dead_after=dt.timedelta(hours=23))
     assert [p.name for p in root.glob("_refresh.lock*")] == [lock.name]
+
+
+def test_raw_rows_are_stored_as_they_are_read(spark, tmp_path):
+    parts = spark.range(0, 8, 1, 2).selectExpr("id", "'a' AS kind", "'f' AS source_file")
+    run = RunStamp()
+    stored, rows = feeds.ingest_bronze(spark, parts, str(tmp_path / "rows"), "rows_as_read", ["kind"], run, feeds.to_bronze(parts, run).schema)
+    # Each reading task writes its own rows; none are moved to another.
+    assert rows == 8 and len(stored.inputFiles()) == 2
