@@ -43,3 +43,41 @@ def test_matches_every_pair(spark):
 
 def test_empty_table(spark):
     assert line_dedup.repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_lines_match_every_pair(spark):
+    rng = random.Random(4)
+    vocabulary = [f"w{i}" for i in range(260)]
+    base = [rng.sample(vocabulary, n) for n in (58, 64, 70, 90, 150, 230)]
+    lines = []
+    for _ in range(150):
+        line = list(rng.choice(base))
+        for _ in range(rng.randrange(len(line) // 5)):
+            line[rng.randrange(len(line))] = rng.choice(vocabulary)
+        lines.append(line[rng.randrange(12) :])
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    sets = [set(line) for line in lines]
+    similar = {i: {j for j in range(i) if len(s & sets[j]) * 5 >= len(s | sets[j]) * 4} for i, s in enumerate(sets)}
+    got = {r.doc_id: r.first_doc for r in line_dedup.repeated_lines(docs).collect()}
+    assert set(got) == {i for i, earlier in similar.items() if earlier}
+    assert all(first in similar[i] for i, first in got.items())
+
+
+def test_different_lines_are_told_apart_where_they_meet(spark, monkeypatch):
+    """Pairs that share a word grow with the square of the lines, so they must
+    not be stored."""
+    pairs, stored = [], line_dedup.stored
+
+    def counted(df, job):
+        table = stored(df, job)
+        if job == "line-pairs":
+            pairs.append(table.count())
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(60)]
+    lines = [" ".join(rng.sample(words, 20)) for _ in range(300)]
+    docs = spark.createDataFrame([(0, "\n".join([*lines, lines[7] + " more"]))], "doc_id long, text string")
+    assert [r.line_no for r in line_dedup.repeated_lines(docs).collect()] == [300]
+    assert 1 <= sum(pairs) <= 10
